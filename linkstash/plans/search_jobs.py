@@ -165,3 +165,8 @@ def conditional_list_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZ
     served = requests.join(not_modified, "request_id", "left_anti")
     _, rows, _ = _all_pages(bookmarks, served, n)
     return rows.select("request_id", "rank", "id", "created")
+
+
+def cursor_walk(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFrame:
+    """Every bookmark reached by following next-page cursors from each user's first page."""
+    return paging.cursor_walk(read_table(spark, base_dir, "bookmarks"), n)
