@@ -106,32 +106,29 @@ def render_highlight(col: Column) -> Column:
 def mark_tokens(text: Column, opens, closes) -> Column:
     """Insert markers into original text around token ranges.
 
-    ``opens(i)`` and ``closes(i)`` are functions from a zero-based token index (a Column) to a
-    boolean Column: whether a marker opens before, or closes after, token ``i``. Separators
-    and unmarked tokens are copied unchanged.
+    ``opens(e)`` and ``closes(e)`` map a token element ``e`` (a struct with the original token
+    ``t``, its folded form ``f`` and its zero-based index ``i``) to a boolean Column: whether
+    a marker opens before, or closes after, that token. Separators and unmarked tokens are
+    copied unchanged. Each element carries its own values, so the work stays linear in the
+    number of tokens.
     """
     txt = F.coalesce(text, F.lit(""))
-    toks = raw_tokens(txt)
-    seps = raw_separators(txt)
+    tokens = F.transform(raw_tokens(txt), lambda t, i: F.struct(
+        t.alias("t"), fold(t).alias("f"), i.alias("i")))
+    blank = F.lit("")
 
-    def piece(tok, i):
-        body = F.concat(
-            F.when(opens(i), F.lit(MARK_OPEN)).otherwise(F.lit("")),
-            tok,
-            F.when(closes(i), F.lit(MARK_CLOSE)).otherwise(F.lit("")),
-        )
-        return F.concat(F.element_at(seps, i + 1), body)
+    def piece(sep, e):
+        body = F.concat(F.when(opens(e), F.lit(MARK_OPEN)).otherwise(blank), e["t"],
+                        F.when(closes(e), F.lit(MARK_CLOSE)).otherwise(blank))
+        return F.concat(sep, F.when(e.isNull(), blank).otherwise(body))
 
-    joined = F.array_join(F.transform(toks, lambda tok, i: piece(tok, i)), "")
-    return F.concat(joined, F.element_at(seps, F.size(seps)))
+    return F.array_join(F.zip_with(raw_separators(txt), tokens, piece), "")
 
 
 def highlight_terms(text: Column, terms: Column) -> Column:
     """Wrap every token whose folded form is one of ``terms`` in ``<mark>`` tags, as HTML."""
-    folded = F.transform(raw_tokens(F.coalesce(text, F.lit(""))), lambda t: fold(t))
-
-    def is_hit(i):
-        return F.array_contains(terms, F.element_at(folded, i + 1))
+    def is_hit(e):
+        return F.array_contains(terms, e["f"])
 
     return render_highlight(mark_tokens(text, is_hit, is_hit))
 
@@ -144,10 +141,12 @@ def highlight_spans(text: Column, starts: Column, length: Column) -> Column:
     def covered(i):
         return F.exists(starts, lambda s: (s <= i) & (i <= s + length - 1))
 
-    def opens(i):
+    def opens(e):
+        i = e["i"]
         return covered(i) & ~F.exists(starts, lambda s: (s <= i - 1) & (s + length - 1 >= i))
 
-    def closes(i):
+    def closes(e):
+        i = e["i"]
         return covered(i) & ~F.exists(starts, lambda s: (s <= i) & (s + length - 1 >= i + 1))
 
     return render_highlight(mark_tokens(text, opens, closes))
@@ -155,18 +154,22 @@ def highlight_spans(text: Column, starts: Column, length: Column) -> Column:
 
 # Python forms of the same rules, for small in-task helpers and for tests.
 
-def py_fold(text: str) -> str:
+@functools.lru_cache(maxsize=1)
+def _py_rules():
     import regex
 
     src, dst = latin_fold_table()
-    lowered = text.lower()
-    stripped = regex.sub(r"(?<=\p{Script=Latin})[̀-ͯ]+", "", lowered)
-    return stripped.translate(str.maketrans(src, dst))
+    marks = regex.compile("(?<=\\p{Script=Latin})[\u0300-\u036f]+")
+    token = regex.compile(r"[\p{L}\p{N}\p{Co}]+")
+    return str.maketrans(src, dst), marks, token
 
 
-def py_tokenize(text: str | None) -> list[str]:
-    import regex
+def py_fold(text: str) -> str:
+    table, marks, _ = _py_rules()
+    return marks.sub("", text.lower()).translate(table)
 
+
+def py_tokenize(text: str | None) -> list[str]:
     if text is None:
         return []
-    return regex.findall(r"[\p{L}\p{N}\p{Co}]+", py_fold(text))
+    return _py_rules()[2].findall(py_fold(text))
