@@ -73,8 +73,7 @@ class ImportStream:
         arrived = spark.read.schema(mapped.schema).parquet(outputs["elements"])
         buckets = [r[0] for r in arrived.select("bucket").distinct().collect()]
         urls = arrived.select("url").distinct()
-        elements = (spark.read.schema(mapped.schema)
-                    .parquet(*self._committed("elements"), outputs["elements"])
+        elements = (ledger.read_partitioned("elements", mapped.schema, [outputs["elements"]])
                     .filter(F.col("bucket").isin(buckets)).drop("bucket")
                     .join(urls, "url", "left_semi"))
         fresh, _ = imports.split_elements(elements, self.base_bookmarks)
