@@ -1,28 +1,19 @@
 """Dense global ranks over a unique long key without a single-partition window over rows.
 
-A rank by key is the number of smaller keys plus one. It is computed in two levels: rows are
-counted per key bucket, a running sum over the (few) bucket counts gives each bucket's base,
-and a window per bucket numbers the rows inside it. Only bucket counts meet in one partition.
+A rank by key is the number of smaller keys plus one: a running count over the rows
+range-partitioned by the key (``operators.scans``), so only one small row per partition
+meets in a single task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-DEFAULT_BUCKET = 1 << 16
+from linkstash.operators.scans import segmented_scan
 
 
-def rank_by_key(df: DataFrame, key: str, out: str = "rank",
-                bucket_width: int = DEFAULT_BUCKET) -> DataFrame:
+def rank_by_key(df: DataFrame, key: str, out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based rank of each row by the unique column ``key``."""
-    with_bucket = df.withColumn("_bucket", F.expr(f"`{key}` div {bucket_width}"))
-    counts = with_bucket.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("_bucket", F.coalesce(F.sum("_n").over(prefix), F.lit(0)).alias("_base"))
-    inner = Window.partitionBy("_bucket").orderBy(key)
-    ranked = with_bucket.withColumn("_inner", F.row_number().over(inner))
-    return (ranked.join(bases, "_bucket")
-            .withColumn(out, (F.col("_base") + F.col("_inner")).cast("long"))
-            .drop("_bucket", "_inner", "_base"))
+    ranked = segmented_scan(df, [], [key], F.lit(1), out)
+    return ranked.withColumn(out, F.col(out).cast("long"))
