@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkstash.operators.chains import _cut
+from linkstash.session import cut_lineage
 
 
 def _agg(kind: str, col):
@@ -42,9 +42,9 @@ def segmented_scan(df: DataFrame, keys: list[str], order: list[str], value: Colu
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _cut(df.withColumn("_v", value)
-                  .repartitionByRange(n, *keys, *order)
-                  .withColumn("_pid", F.spark_partition_id()))
+    ranged = cut_lineage(df.withColumn("_v", value)
+                         .repartitionByRange(n, *keys, *order)
+                         .withColumn("_pid", F.spark_partition_id()), "scan")
     ordering = [F.col(c).desc() for c in order] if backward else [F.col(c) for c in order]
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*ordering)

@@ -58,6 +58,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df, name: str = "cut"):
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once, and the
+    written table survives the loss of any executor. Used where a result feeds several
+    later steps or an iteration would otherwise grow the plan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
