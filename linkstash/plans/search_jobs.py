@@ -1,8 +1,9 @@
 """Read-path jobs over a store folder: listing, paging, search and highlighting.
 
 Each job takes a SparkSession and the folder holding the tables and returns a DataFrame; the
-plan stays lazy so callers can write, count or page it. The index is built from the same
-bookmarks snapshot the job reads.
+plan stays lazy so callers can write, count or page it. Search reads the store's ``postings``
+table when there is one (kept current by the edit and import jobs, sorted by term); otherwise
+the index is built from the same bookmarks snapshot the job reads.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from linkstash.functions.params import PAGE_SIZE
 from linkstash.operators import paging, search
 from linkstash.operators.postings import build_postings
-from linkstash.sources.tables import read_table
+from linkstash.sources.tables import read_table, table_exists
 
 
 def _load(spark: SparkSession, base_dir: str):
@@ -22,6 +23,13 @@ def _load(spark: SparkSession, base_dir: str):
     return bookmarks, requests
 
 
+def postings_of(spark: SparkSession, base_dir: str, bookmarks: DataFrame) -> DataFrame:
+    """The stored postings of the store, or postings built from ``bookmarks``."""
+    if table_exists(spark, base_dir, "postings"):
+        return read_table(spark, base_dir, "postings")
+    return build_postings(bookmarks)
+
+
 def rebuild_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings of every bookmark, one row per token occurrence."""
     return build_postings(read_table(spark, base_dir, "bookmarks"))
@@ -36,58 +44,65 @@ def search_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many of the user's bookmarks hold every term, per search request."""
     bookmarks, requests = _load(spark, base_dir)
     terms = search.request_terms(requests)
-    matches = search.match_all_terms(build_postings(bookmarks), terms)
+    matches = search.match_all_terms(postings_of(spark, base_dir, bookmarks), terms)
     return search.match_counts(matches, terms)
 
 
 def match_any_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookmarks holding at least one term, per search request."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_any_terms(build_postings(bookmarks), search.request_terms(requests))
+    return search.match_any_terms(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests))
 
 
 def match_without_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookmarks holding the first term and none of the others, per search request."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_without_terms(build_postings(bookmarks), search.request_terms(requests))
+    return search.match_without_terms(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests))
 
 
 def match_phrase_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every place a request's full token sequence occurs within one field."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_phrase(build_postings(bookmarks), search.request_terms(requests))
+    return search.match_phrase(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests))
 
 
 def match_prefix_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches with the last search word taken as a prefix."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_prefix(build_postings(bookmarks), search.request_terms(requests))
+    return search.match_prefix(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests))
 
 
 def match_near_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields holding all the request's terms within ten tokens of each other."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_near(build_postings(bookmarks), search.request_terms(requests))
+    return search.match_near(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests))
 
 
 def match_tag_field_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches counting only the tags field."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_all_terms(build_postings(bookmarks), search.request_terms(requests),
+    return search.match_all_terms(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests),
                                   fields=["tags"])
 
 
 def match_initial_token(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches where a field starts with the first search word."""
     bookmarks, requests = _load(spark, base_dir)
-    return search.match_initial_token(build_postings(bookmarks), search.request_terms(requests))
+    return search.match_initial_token(postings_of(spark, base_dir, bookmarks),
+        search.request_terms(requests))
 
 
 def highlight_all_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every match of every search request, with matched words marked, without paging."""
     bookmarks, requests = _load(spark, base_dir)
     terms = search.request_terms(requests)
-    matches = search.match_all_terms(build_postings(bookmarks), terms)
+    matches = search.match_all_terms(postings_of(spark, base_dir, bookmarks), terms)
     lit = search.highlight_matches(matches, bookmarks, terms)
     return lit.select("request_id", "id", F.col("url_text").alias("url"),
                       "title_html", "description_html", "tags_html")
@@ -96,15 +111,15 @@ def highlight_all_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def highlight_phrase_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookmarks holding the request's phrase, with each occurrence marked."""
     bookmarks, requests = _load(spark, base_dir)
-    hits = search.match_phrase(build_postings(bookmarks), search.request_terms(requests))
+    hits = search.match_phrase(postings_of(spark, base_dir, bookmarks), search.request_terms(requests))
     return search.highlight_phrases(hits, bookmarks)
 
 
-def _search_pages(bookmarks: DataFrame, requests: DataFrame, n: int):
+def _search_pages(postings: DataFrame, bookmarks: DataFrame, requests: DataFrame, n: int):
     terms = search.request_terms(requests)
     parsed = paging.parse_requests(requests.join(terms.select("request_id"), "request_id",
                                                  "left_semi"))
-    matches = search.match_all_terms(build_postings(bookmarks), terms)
+    matches = search.match_all_terms(postings, terms)
     rows, states = paging.search_page_rows(parsed, matches, bookmarks, n)
     return parsed, terms, rows, states
 
@@ -117,7 +132,8 @@ def _plain_requests(requests: DataFrame) -> DataFrame:
 def search_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFrame:
     """Each search request's page of matches, newest first, with matched words marked."""
     bookmarks, requests = _load(spark, base_dir)
-    _, terms, rows, _ = _search_pages(bookmarks, requests, n)
+    postings = postings_of(spark, base_dir, bookmarks)
+    _, terms, rows, _ = _search_pages(postings, bookmarks, requests, n)
     lit = search.highlight_matches(rows, bookmarks, terms)
     return lit.select("request_id", "rank", "id", F.col("url_text").alias("url"),
                       "title_html", "description_html", "tags_html", "created")
@@ -132,13 +148,13 @@ def list_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFr
     return paging.display_columns(rows, bookmarks)
 
 
-def _all_pages(bookmarks: DataFrame, requests: DataFrame, n: int):
+def _all_pages(postings: DataFrame, bookmarks: DataFrame, requests: DataFrame, n: int):
     """Page rows and page sizes for a mix of plain and search requests."""
     plain = paging.parse_requests(_plain_requests(requests))
     windows, positions = paging.listing_windows(plain, bookmarks, n)
     plain_rows = paging.listing_page_rows(windows, positions)
     plain_sizes = windows.select("request_id", "rows", "more")
-    parsed_s, _, search_rows, search_sizes = _search_pages(bookmarks, requests, n)
+    parsed_s, _, search_rows, search_sizes = _search_pages(postings, bookmarks, requests, n)
     rows = plain_rows.unionByName(search_rows)
     sizes = plain_sizes.unionByName(search_sizes)
     parsed = plain.select("request_id", "dir", "off").unionByName(
@@ -149,7 +165,8 @@ def _all_pages(bookmarks: DataFrame, requests: DataFrame, n: int):
 def page_info(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFrame:
     """Previous/next flags and cursors of every listing or search request's page."""
     bookmarks, requests = _load(spark, base_dir)
-    parsed, rows, sizes = _all_pages(bookmarks, requests, n)
+    postings = postings_of(spark, base_dir, bookmarks)
+    parsed, rows, sizes = _all_pages(postings, bookmarks, requests, n)
     return paging.page_state(parsed, rows, sizes, n)
 
 
@@ -163,7 +180,7 @@ def conditional_list_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZ
                     .filter(F.col("if_modified_since") == F.col("last_update"))
                     .select("request_id"))
     served = requests.join(not_modified, "request_id", "left_anti")
-    _, rows, _ = _all_pages(bookmarks, served, n)
+    _, rows, _ = _all_pages(postings_of(spark, base_dir, bookmarks), bookmarks, served, n)
     return rows.select("request_id", "rank", "id", "created")
 
 

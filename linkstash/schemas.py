@@ -106,6 +106,7 @@ TABLES = {
     "feed_polls": FEED_POLLS,
     "captures": CAPTURES,
     "export_files": EXPORT_FILES,
+    "postings": POSTINGS,
 }
 
 # Columns of a bookmarks row, in stored order.

@@ -43,3 +43,10 @@ def write_version(df: DataFrame, path: str, sort_within: list[str] | None = None
         out = out.sortWithinPartitions(*sort_within)
     out.write.mode("errorifexists").parquet(path)
     return path
+
+
+def table_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether the store folder holds a table (works for any Hadoop file system)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)

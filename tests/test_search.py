@@ -148,3 +148,16 @@ def test_phrase_never_spans_fields(spark, tmp_path):
     rows = search_jobs.match_phrase_search(spark, store).collect()
     assert [(r["request_id"], r["field"], r["start"], r["end"]) for r in rows] == [
         (2, "description", 0, 1)]
+
+
+def test_stored_postings_give_the_same_results(spark, sf001, tmp_path):
+    from linkstash.operators.postings import build_postings, write_postings
+
+    store = str(tmp_path / "store")
+    for name in ("bookmarks", "list_requests"):
+        read_table(spark, sf001, name).write.parquet(f"{store}/{name}.parquet")
+    before = {tuple(r) for r in search_jobs.search_match_counts(spark, store).collect()}
+    write_postings(build_postings(read_table(spark, store, "bookmarks")),
+                   f"{store}/postings.parquet")
+    after = {tuple(r) for r in search_jobs.search_match_counts(spark, store).collect()}
+    assert before == after and before
