@@ -9,7 +9,7 @@ Subpackages:
 * ``sources``    Readers: the stored tables, uploaded export files, web answers, old snapshots.
 * ``operators``  DataFrame operators: postings, matching, paging, edits, archive, feeds.
 * ``plans``      Whole jobs over a folder of tables, writing new table versions.
-* ``streaming``  Structured Streaming drivers for edits, imports, archiving and feeds.
+* ``streaming``  Structured Streaming jobs for edits, imports, archiving and feeds.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

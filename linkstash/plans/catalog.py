@@ -1,4 +1,4 @@
-"""Every job by name, and the reference SQL that states some of their results.
+"""Every job by name, and the SQL that states some of their results.
 
 Each job is a function ``(spark, base_dir) -> DataFrame`` over a store folder. The SQL files
 beside this module compute the same result as the job of the same name over the stored
@@ -73,7 +73,7 @@ JOBS = {
 }
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL that states job ``name``'s result over the stored tables."""
     return (SQL_DIR / f"{name}.sql").read_text()
 

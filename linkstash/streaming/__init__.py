@@ -1 +1 @@
-"""Structured Streaming drivers for edits, imports, archiving and feed publishing."""
+"""Structured Streaming jobs for edits, imports, archiving and feed publishing."""

@@ -118,7 +118,7 @@ def test_highlight_phrase_matches_equals_python(spark, base):
     assert got == expected
 
 
-def test_reference_search_cases(spark, tmp_path):
+def test_basic_search_cases(spark, tmp_path):
     b = bookmarks(spark, [
         dict(url="https://example.com/article1", title="Test Article 1",
              description="This is a test article about technology", tags="tech,programming"),
