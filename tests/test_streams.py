@@ -84,3 +84,26 @@ def test_archive_service_restart_does_not_count_twice(spark, sf001, tmp_path):
     fresh = ArchiveService(spark, sf001, str(tmp_path / "other")).run_schedule(landing, times)
     cols = ["id", "retrieval_attempt_count", "retrieval_status", "retrieval_time"]
     assert rows(final.select(*cols), "id") == rows(fresh.select(*cols), "id")
+
+
+def test_feed_stream_republishes_changed_feeds(spark, sf001, tmp_path):
+    from linkstash.streaming.feeds_stream import run_feed_stream
+
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    land(f"{sf001}/read_later.parquet", landing, 3)
+    publisher, _ = run_feed_stream(spark, sf001, landing, state, "https://links.test",
+                                   1735689600, files_per_batch=1)
+    index = {r["feed_id"]: r for r in publisher.index().collect()}
+    from linkstash.operators import feeds as feed_ops
+
+    items = feed_ops.feed_items(
+        feed_ops.feed_rows(read_table(spark, sf001, "read_later"),
+                           read_table(spark, sf001, "bookmarks")),
+        read_table(spark, sf001, "users"))
+    expected = {}
+    for r in items.filter("feed_id is not null").collect():
+        expected[r["feed_id"]] = expected.get(r["feed_id"], 0) + 1
+    assert {f: r["items"] for f, r in index.items() if r["items"]} == expected
+    for feed, row in index.items():
+        text = spark.read.text(row["path"]).collect()
+        assert text[0]["value"].startswith("<?xml") and text[-1]["value"] == "</channel></rss>"
