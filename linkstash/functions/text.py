@@ -133,23 +133,29 @@ def highlight_terms(text: Column, terms: Column) -> Column:
     return render_highlight(mark_tokens(text, is_hit, is_hit))
 
 
-def highlight_spans(text: Column, starts: Column, length: Column) -> Column:
-    """Wrap runs of tokens ``[s, s + length - 1]`` for each ``s`` in ``starts`` in ``<mark>``.
+def merged_runs(starts: Column, length: Column) -> tuple[Column, Column]:
+    """``(opens, closes)``: token indices where merged runs ``[s, s + length - 1]`` start/end.
 
-    Overlapping runs merge into one marked span; runs that only touch stay separate.
+    Runs that overlap (share a token) merge into one; runs that only touch stay separate.
+    Compute these as columns before highlighting so every token reuses them.
     """
-    def covered(i):
-        return F.exists(starts, lambda s: (s <= i) & (i <= s + length - 1))
+    empty = F.array().cast("array<struct<a:int,b:int>>")
 
-    def opens(e):
-        i = e["i"]
-        return covered(i) & ~F.exists(starts, lambda s: (s <= i - 1) & (s + length - 1 >= i))
+    def step(acc, s):
+        last = F.element_at(acc, -1)
+        grown = F.concat(F.slice(acc, 1, F.size(acc) - 1),
+                         F.array(F.struct(last["a"].alias("a"), (s + length - 1).alias("b"))))
+        fresh = F.concat(acc, F.array(F.struct(s.alias("a"), (s + length - 1).alias("b"))))
+        return F.when((F.size(acc) > 0) & (s <= last["b"]), grown).otherwise(fresh)
 
-    def closes(e):
-        i = e["i"]
-        return covered(i) & ~F.exists(starts, lambda s: (s <= i) & (s + length - 1 >= i + 1))
+    runs = F.aggregate(F.array_sort(F.coalesce(starts, F.array().cast("array<int>"))), empty, step)
+    return F.transform(runs, lambda r: r["a"]), F.transform(runs, lambda r: r["b"])
 
-    return render_highlight(mark_tokens(text, opens, closes))
+
+def highlight_runs(text: Column, opens: Column, closes: Column) -> Column:
+    """Mark token runs given by index arrays (from ``merged_runs``), as HTML."""
+    return render_highlight(mark_tokens(text, lambda e: F.array_contains(opens, e["i"]),
+                                        lambda e: F.array_contains(closes, e["i"])))
 
 
 # Python forms of the same rules, for small in-task helpers and for tests.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkstash.functions.text import highlight_spans, highlight_terms, tokenize
+from linkstash.functions.text import highlight_runs, highlight_terms, merged_runs, tokenize
 
 NEAR_DISTANCE = 10
 
@@ -192,14 +192,21 @@ def highlight_phrases(phrase_hits: DataFrame, bookmarks: DataFrame) -> DataFrame
 
     ``phrase_hits`` are match_phrase rows; overlapping runs in one field merge into one mark.
     """
+    fields = ("title", "description", "tags")
     spans = (phrase_hits
              .withColumn("n", F.col("end") - F.col("start") + 1)
              .groupBy("request_id", "id")
              .agg(F.first("n").alias("n"),
                   *[F.collect_list(F.when(F.col("field") == f, F.col("start"))).alias(f"{f}_starts")
-                    for f in ("title", "description", "tags")]))
-    rows = spans.join(bookmarks.select("id", "title", "description", "tags"), "id")
+                    for f in fields]))
+    runs = []
+    for f in fields:
+        opens, closes = merged_runs(F.col(f"{f}_starts"), F.col("n"))
+        runs += [opens.alias(f"{f}_opens"), closes.alias(f"{f}_closes")]
+    # The run arrays are plain columns here, so highlighting reads them once per token.
+    rows = (spans.select("request_id", "id", *runs)
+            .join(bookmarks.select("id", *fields), "id"))
     return rows.select(
         "request_id", "id",
-        *[highlight_spans(F.col(f), F.col(f"{f}_starts"), F.col("n")).alias(f"{f}_html")
-          for f in ("title", "description", "tags")])
+        *[highlight_runs(F.col(f), F.col(f"{f}_opens"), F.col(f"{f}_closes")).alias(f"{f}_html")
+          for f in fields])
