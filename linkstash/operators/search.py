@@ -46,12 +46,16 @@ def _exploded_terms(req_terms: DataFrame) -> DataFrame:
 
 
 def match_all_terms(postings: DataFrame, req_terms: DataFrame,
-                    fields: list[str] | None = None) -> DataFrame:
+                    fields: list[str] | None = None,
+                    exclude_fields: list[str] | None = None) -> DataFrame:
     """``(request_id, id)`` where every request term is a token of the bookmark.
 
-    Terms may sit in different fields. ``fields`` limits which fields count.
+    Terms may sit in different fields. ``fields`` limits which fields count;
+    ``exclude_fields`` leaves fields out (a term found only there does not match).
     """
     p = postings if fields is None else postings.filter(F.col("field").isin(fields))
+    if exclude_fields:
+        p = p.filter(~F.col("field").isin(exclude_fields))
     hits = _exploded_terms(req_terms).join(
         p.select("user_id", "term", "id"), ["user_id", "term"])
     # Deduplicate (request, bookmark, term) first: a map-side combine keeps repeats local.
