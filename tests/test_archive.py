@@ -186,3 +186,12 @@ def test_archive_until_settled_equals_simulation(spark, sf001):
         for i, x in expected.items()})
     assert not any(x["content"] is None and x["retrieval_attempt_count"] < 3
                    for x in expected.values())
+
+
+def test_archive_stream_equals_simulation(spark, sf001):
+    from linkstash.functions.times import month_cutoff_value
+    from linkstash.plans import stream_jobs
+
+    b, r, p = _tables(spark, sf001)
+    expected = _simulate(b, r, p, [T0 + 300 * k for k in range(4)], 20, month_cutoff_value)
+    _compare(stream_jobs.archive_stream(spark, sf001), expected)
