@@ -167,12 +167,9 @@ def test_removing_marks_restores_the_text(spark, base):
     import html
     import re
 
-    for r in search_jobs.highlight_all_matches(spark, base).collect():
-        for col in ("title_html", "description_html", "tags_html"):
-            plain = html.unescape(re.sub(r"</?mark>", "", r[col]))
-            assert "{{" in plain or "<mark>" not in r[col] or plain
     b = {row.id: row for row in _bookmarks(spark, base).itertuples()}
     for r in search_jobs.highlight_all_matches(spark, base).collect():
-        original = b[r["id"]].title or ""
-        if "{{mark}}" not in original and "{{endmark}}" not in original:
-            assert html.unescape(re.sub(r"</?mark>", "", r["title_html"])) == original
+        for field in ("title", "description", "tags"):
+            original = getattr(b[r["id"]], field) or ""
+            if "{{mark}}" not in original and "{{endmark}}" not in original:
+                assert html.unescape(re.sub(r"</?mark>", "", r[f"{field}_html"])) == original
