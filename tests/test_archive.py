@@ -1,6 +1,5 @@
 """Archive states, candidates, pruning, the queue, fetching, recording and whole passes."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import T0, as_dicts, bookmarks, table

@@ -2,7 +2,7 @@
 
 import json
 
-from helpers import T0, as_dicts, bookmarks, table
+from helpers import T0, as_dicts, bookmarks
 from linkstash.operators import paging, search, users
 from linkstash.operators.postings import build_postings
 from linkstash.sources.exports import export_elements, parse_export_files, read_export_paths

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import bookmarks, table
 from highlight_oracle import highlight_phrase, highlight_terms

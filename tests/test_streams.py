@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from linkstash.operators import edits as E
 from linkstash.operators import imports
