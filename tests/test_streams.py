@@ -106,3 +106,14 @@ def test_feed_stream_republishes_changed_feeds(spark, sf001, tmp_path):
     for feed, row in index.items():
         text = spark.read.text(row["path"]).collect()
         assert text[0]["value"].startswith("<?xml") and text[-1]["value"] == "</channel></rss>"
+
+
+def test_compacted_snapshot_equals_current_view(spark, sf001, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    land(f"{sf001}/edits.parquet", landing, 2)
+    processor, _ = run_edit_stream(spark, sf001, landing, state, files_per_batch=1)
+    paths = processor.compact(str(tmp_path / "snapshot"))
+    for kind in ("bookmarks", "postings"):
+        written = spark.read.parquet(paths[kind])
+        view = processor.current(kind)
+        assert written.exceptAll(view).count() == 0 and view.exceptAll(written).count() == 0
