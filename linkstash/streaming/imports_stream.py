@@ -3,7 +3,8 @@
 Each micro-batch of files is validated; failed files go to the quarantine; the elements of
 importable files are appended to an element log bucketed by URL. Then only the URLs the
 batch brings are re-decided from the whole element log of those URLs: the first occurrence
-by ``(file_id, position)`` loads unless the URL was already stored. Unseen usernames get new
+by ``(file_id, position)`` loads unless the URL was already stored. Each batch writes only
+those URLs' decisions; ``loaded`` merges them on read. Unseen usernames get new
 users, written once per batch so their ids and random feed ids stay stable.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkstash import schemas
 from linkstash.operators import imports
@@ -20,9 +22,15 @@ from linkstash.sources.tables import read_table
 from linkstash.streaming.ledger import Ledger
 
 URL_BUCKETS = 64
-LOADED_SCHEMA = ("file_id long, position int, username string, url string, title string, "
-                 "description string, tags string, private boolean, readlater boolean, "
-                 "created long, updated long")
+LOADED_ROWS = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("username", T.StringType()), T.StructField("url", T.StringType()),
+    T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
+    T.StructField("tags", T.StringType()), T.StructField("private", T.BooleanType()),
+    T.StructField("readlater", T.BooleanType()), T.StructField("created", T.LongType()),
+    T.StructField("updated", T.LongType()), T.StructField("batch_id", T.LongType())])
+TOUCHED_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
+                               T.StructField("batch_id", T.LongType())])
 
 
 class ImportStream:
@@ -43,10 +51,13 @@ class ImportStream:
             self.spark.read.schema(self.base_users.schema).parquet(*paths))
 
     def loaded(self) -> DataFrame | None:
-        last = self.ledger.last()
-        if last is None:
+        """Loaded elements so far: for each URL a batch touched, the rows of its last batch."""
+        if self.ledger.last() is None:
             return None
-        return self.spark.read.schema(LOADED_SCHEMA).parquet(last["outputs"]["loaded"])
+        touched = self.ledger.read_partitioned("touched_urls", TOUCHED_SCHEMA)
+        latest = touched.groupBy("url").agg(F.max("batch_id").alias("batch_id"))
+        rows = self.ledger.read_partitioned("loaded", LOADED_ROWS)
+        return rows.join(latest, ["url", "batch_id"], "left_semi").drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
@@ -77,10 +88,13 @@ class ImportStream:
                     .filter(F.col("bucket").isin(buckets)).drop("bucket")
                     .join(urls, "url", "left_semi"))
         fresh, _ = imports.split_elements(elements, self.base_bookmarks)
-        prev = self.loaded()
-        loaded = fresh if prev is None else prev.join(urls, "url", "left_anti").unionByName(fresh)
+        # Only the touched URLs' decisions are written; ``loaded`` merges them on read.
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        outputs["touched_urls"] = ledger.attempt_dir("touched_urls", batch_id)
+        urls.select("url", tag).write.parquet(outputs["touched_urls"])
         outputs["loaded"] = ledger.attempt_dir("loaded", batch_id)
-        loaded.write.parquet(outputs["loaded"])
+        fresh.select(*[f.name for f in LOADED_ROWS.fields if f.name != "batch_id"], tag) \
+            .write.parquet(outputs["loaded"])
         ledger.commit(batch_id, outputs)
 
 
