@@ -4,11 +4,12 @@ Two independent loops share the state folder:
 
 * arrivals: a Structured Streaming query appends arriving bookmarks to the bookmark state;
 * passes: at each scheduled time an archive pass (enqueue, prune, download, record) runs over
-  the bookmarks that have arrived and the last read_later version.
+  the bookmarks that have arrived and the current archive, and writes only its changes
+  (added and changed rows, removed ids); the current archive is read by merging them.
 
 Passes run whether or not bookmarks arrived, so retries and expiry keep moving on an idle
-source. Each pass is committed in a ledger with the read_later version it wrote; a restarted
-service skips committed passes, so no attempt is counted twice.
+source. Each pass is committed in a ledger with the changes it wrote; a restarted service
+skips committed passes, so no attempt is counted twice.
 """
 
 from __future__ import annotations
@@ -17,12 +18,23 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from linkstash import schemas
 from linkstash.functions.times import month_cutoff_value
-from linkstash.plans.archive_jobs import PASS_INTERVAL_SECONDS, archive_pass
+from linkstash.operators import archive
+from linkstash.plans.archive_jobs import PASS_INTERVAL_SECONDS, fetch_outcomes
+from linkstash.schemas import READ_LATER_COLUMNS
+from linkstash.session import cut_lineage
 from linkstash.sources.tables import read_table
 from linkstash.streaming.ledger import Ledger
 
+PASS_ROWS = T.StructType(schemas.READ_LATER.fields
+                         + [T.StructField("pass_index", T.IntegerType())])
+PASS_GONE = T.StructType([T.StructField("id", T.LongType()),
+                          T.StructField("pass_index", T.IntegerType())])
+
 
 class ArchiveService:
     def __init__(self, spark: SparkSession, store_dir: str, state_dir: str, limit: int = 20):
@@ -46,18 +58,61 @@ class ArchiveService:
         return found if found is not None else self.spark.createDataFrame([], schemas.BOOKMARKS)
 
     def read_later(self) -> DataFrame:
-        last = self.passes.last()
-        return (self.spark.read.parquet(last["outputs"]["read_later"]) if last
-                else self.base_read_later)
+        """The current archive: the stored table with every committed pass's changes applied.
+
+        Each pass records rows it added or changed and ids it removed; per id the event of
+        the latest pass wins (a grouped ``max_by``, so no id's history meets in one task).
+        """
+        rows = self.passes.read_partitioned("rows", PASS_ROWS) if self._has("rows") else None
+        if rows is None:
+            return self.base_read_later
+        gone = self.passes.read_partitioned("gone", PASS_GONE)
+        cols = [F.col(c) for c in READ_LATER_COLUMNS]
+        events = (self.base_read_later.select(*cols, F.lit(-1).alias("pass_index"),
+                                              F.lit(False).alias("removed"))
+                  .unionByName(rows.select(*cols, "pass_index", F.lit(False).alias("removed")))
+                  .unionByName(gone.select(
+                      "id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in schemas.READ_LATER.fields if f.name != "id"],
+                      "pass_index", F.lit(True).alias("removed"))))
+        latest = events.groupBy("id").agg(
+            F.max_by(F.struct(*[c for c in READ_LATER_COLUMNS if c != "id"], "removed"),
+                     "pass_index").alias("e"))
+        return (latest.filter(~F.col("e.removed"))
+                .select("id", *[F.col(f"e.{c}").alias(c) for c in READ_LATER_COLUMNS if c != "id"]))
+
+    def _has(self, kind: str) -> bool:
+        return any(kind in e["outputs"] for e in self.passes.entries())
 
     def run_pass(self, index: int, as_of: int) -> None:
-        """Run pass ``index`` at ``as_of`` unless it is already committed."""
+        """Run pass ``index`` at ``as_of`` unless it is already committed.
+
+        Same steps as ``plans.archive_jobs.archive_pass``, but only the changes are written:
+        enqueued rows, rows whose attempt was recorded, and removed ids.
+        """
         if self.passes.is_committed(index):
             return
+        spark = self.spark
         workdir = self.passes.attempt_dir("pass", index)
-        archive_pass(self.spark, self.bookmarks(), self.read_later(), self.web_pages,
-                     as_of, month_cutoff_value(as_of), limit=self.limit, workdir=workdir)
-        self.passes.commit(index, {"read_later": f"{workdir}/read_later", "as_of": as_of})
+        cutoff = month_cutoff_value(as_of)
+        bookmarks, current = self.bookmarks(), cut_lineage(self.read_later(), "archive-view")
+        candidates = archive.find_candidates(bookmarks, current, cutoff)
+        new_rows = archive.new_archive_rows(candidates, archive.max_id(current))
+        everything = current.unionByName(new_rows)
+        survivors, removed = archive.prune(everything, bookmarks, cutoff)
+        survivors = cut_lineage(survivors, "archive-survivors")
+        queue = archive.download_queue(survivors, bookmarks, limit=self.limit)
+        outcomes = fetch_outcomes(queue, self.web_pages, workdir)
+        queued = survivors.join(queue.select("id"), "id", "left_semi")
+        recorded = archive.record_results(queued, outcomes, as_of)
+        changed = (new_rows.join(queue.select("id"), "id", "left_anti")
+                   .unionByName(recorded).select(*READ_LATER_COLUMNS))
+        tag = F.lit(index).alias("pass_index")
+        outputs = {"rows": self.passes.attempt_dir("rows", index),
+                   "gone": self.passes.attempt_dir("gone", index), "as_of": as_of}
+        changed.select(*READ_LATER_COLUMNS, tag).write.parquet(outputs["rows"])
+        removed.select("id", tag).write.parquet(outputs["gone"])
+        self.passes.commit(index, outputs)
 
     def start_arrivals(self, source_dir: str, file_glob: str = "*.parquet",
                        available_now: bool = True):
