@@ -1,8 +1,8 @@
 """Republishing feeds as archive rows change.
 
-Changed archive rows arrive as a stream. Each micro-batch upserts them into the archive state
-(by id), finds the users whose rows changed, and rewrites only those users' RSS documents
-into a new folder. A feed index ``(feed_id, user_id, path, items)`` records where each
+Changed archive rows arrive as a stream. Each micro-batch stores only the changed rows (the
+archive state is merged on read, by id), finds the users whose rows changed, and rewrites
+only those users' RSS documents into a new folder. A feed index ``(feed_id, user_id, path, items)`` records where each
 feed's current document lives; it is replaced per batch for the affected feeds only.
 """
 
@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from linkstash import schemas
 from linkstash.operators import feeds
+from linkstash.schemas import READ_LATER_COLUMNS
 from linkstash.sources.tables import read_table
 from linkstash.streaming.ledger import Ledger
 
 
+CHANGE_ROWS = T.StructType(schemas.READ_LATER.fields
+                           + [T.StructField("batch_id", T.LongType())])
+
+
 class FeedPublisher:
     def __init__(self, spark: SparkSession, store_dir: str, state_dir: str, base_url: str,
                  as_of: int):
@@ -31,6 +38,20 @@ class FeedPublisher:
         last = self.ledger.last()
         return self.spark.read.parquet(last["outputs"][kind]) if last else None
 
+    def archive(self, extra: list[str] = ()) -> DataFrame:
+        """The archive as seen so far: per id the row from the latest batch that changed it.
+
+        Only changed rows are stored per batch; a grouped ``max_by`` merges them on read.
+        """
+        paths = [e["outputs"]["changes"] for e in self.ledger.entries()
+                 if "changes" in e["outputs"]] + list(extra)
+        if not paths:
+            return self.spark.createDataFrame([], schemas.READ_LATER)
+        rows = self.ledger.read_partitioned("changes", CHANGE_ROWS, extra)
+        cols = [c for c in READ_LATER_COLUMNS if c != "id"]
+        latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+        return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
+
     def index(self) -> DataFrame:
         found = self._last("index")
         return found if found is not None else self.spark.createDataFrame(
@@ -40,13 +61,11 @@ class FeedPublisher:
         if self.ledger.is_committed(batch_id):
             return
         ledger, spark = self.ledger, self.spark
-        outputs = {"archive": ledger.attempt_dir("archive", batch_id)}
+        outputs = {"changes": ledger.attempt_dir("changes", batch_id)}
         changes = batch.dropDuplicates(["id"])
-        prev = self._last("archive")
-        archive = changes if prev is None else prev.join(changes.select("id"), "id",
-                                                         "left_anti").unionByName(changes)
-        archive.write.parquet(outputs["archive"])
-        archive = spark.read.parquet(outputs["archive"])
+        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+            outputs["changes"])
+        archive = self.archive(extra=[outputs["changes"]])
 
         touched = changes.select("user_id").distinct()
         owners = self.users.join(touched.withColumnRenamed("user_id", "id"), "id", "left_semi")
