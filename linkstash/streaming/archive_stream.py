@@ -81,6 +81,11 @@ class ArchiveService:
         return (latest.filter(~F.col("e.removed"))
                 .select("id", *[F.col(f"e.{c}").alias(c) for c in READ_LATER_COLUMNS if c != "id"]))
 
+    def compact(self, path: str) -> str:
+        """Write the current archive (snapshot plus every pass's changes) as one table."""
+        self.read_later().write.mode("errorifexists").parquet(path)
+        return path
+
     def _has(self, kind: str) -> bool:
         return any(kind in e["outputs"] for e in self.passes.entries())
 

@@ -83,6 +83,9 @@ def test_archive_service_restart_does_not_count_twice(spark, sf001, tmp_path):
     fresh = ArchiveService(spark, sf001, str(tmp_path / "other")).run_schedule(landing, times)
     cols = ["id", "retrieval_attempt_count", "retrieval_status", "retrieval_time"]
     assert rows(final.select(*cols), "id") == rows(fresh.select(*cols), "id")
+    compacted = spark.read.parquet(ArchiveService(spark, sf001, state).compact(
+        str(tmp_path / "archive-snapshot")))
+    assert rows(compacted.select(*cols), "id") == rows(final.select(*cols), "id")
 
 
 def test_feed_stream_republishes_changed_feeds(spark, sf001, tmp_path):
