@@ -40,11 +40,12 @@ def segmented_scan(df: DataFrame, keys: list[str], order: list[str], value: Colu
     ``inclusive=False`` leaves the row itself out. ``order`` must order rows of a key totally
     (ties make the split between slices arbitrary).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.withColumn("_v", value)
-                         .repartitionByRange(n, *keys, *order)
-                         .withColumn("_pid", F.spark_partition_id()), "scan")
+    # Without a fixed count AQE may merge adjacent ranges of a small input; the partition
+    # ids are read after that and pinned by the write, so slices stay contiguous.
+    with_value = df.withColumn("_v", value)
+    spread = (with_value.repartitionByRange(partitions, *keys, *order) if partitions
+              else with_value.repartitionByRange(*keys, *order))
+    ranged = cut_lineage(spread.withColumn("_pid", F.spark_partition_id()), "scan")
     ordering = [F.col(c).desc() for c in order] if backward else [F.col(c) for c in order]
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*ordering)
