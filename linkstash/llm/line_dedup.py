@@ -47,7 +47,9 @@ def repeated_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     common = (slices.groupBy("hash").agg(F.sum(F.col("documents") - F.col("again")).alias("documents"),
                                          F.max("last").alias("keeper"))
               .filter(F.col("documents") >= min_documents))
-    return ranged.join(common, "hash").filter("doc <> keeper").select(*order)
+    # Joined by slice too, so that the rows of a hot line stay spread over tasks.
+    by_slice = slices.select("hash", "slice").join(common.select("hash", "keeper"), "hash")
+    return ranged.join(by_slice, ["hash", "slice"]).filter("doc <> keeper").select(*order)
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5, id_col: str = "doc_id",
