@@ -8,6 +8,7 @@ id order over all parts, and no document is split between blocks.
 
 from __future__ import annotations
 
+import gc
 import zlib
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -63,6 +64,15 @@ class TextEncoder:
             return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         if len(self.rows) > REMEMBERED_WORDS:
             self._forget()
+        collecting = gc.isenabled()
+        gc.disable()  # long lists of words have no cycles, but would be searched for them
+        try:
+            return self._encode_words(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode_words(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = list(chain.from_iterable(split))
         rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
