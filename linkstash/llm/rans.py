@@ -14,8 +14,8 @@ import numpy as np
 
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
-LANES = 2048
-CHECKPOINT_STEPS = 256
+LANES = 4096
+CHECKPOINT_STEPS = 128
 
 
 @dataclass

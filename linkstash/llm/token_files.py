@@ -12,6 +12,7 @@ import gc
 import zlib
 from collections.abc import Iterator
 from itertools import chain, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ class TextEncoder:
         if len(new := np.flatnonzero(rows < 0)):
             new_words = [words[i] for i in new.tolist()]
             self._learn(list(dict.fromkeys(new_words)))
-            rows[new] = [self.rows[w] for w in new_words]
+            rows[new] = np.fromiter(map(self.rows.__getitem__, new_words), np.int64, len(new_words))
         ids, sizes = self._gather(rows)
         text_stops = np.cumsum([len(s) for s in split])
         stops = np.append(0, np.cumsum(sizes))[text_stops]
@@ -109,14 +110,14 @@ class TextEncoder:
         ends = [(w, c, w[len(c):]) for w, c in zip(words, cores)
                 if c and len(c) < len(w) and c[-1] in ASCII_WORD and "<|" not in w]
         whole = set(words).difference(w for w, _, _ in ends)
-        new = [p for p in dict.fromkeys([*whole, *(p for _, *ps in ends for p in ps)]) if p not in self.rows]
+        new = [p for p in dict.fromkeys([*whole, *(p for _, core, end in ends for p in (core, end))]) if p not in self.rows]
         if new:
             encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            starts = np.fromiter((o[0] for o in encoded.offsets), np.int64)
+            starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
             cuts = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in new]))
             self._remember(new, np.array(encoded.ids, np.int32), np.diff(cuts, prepend=0))
         if ends:
-            ids, sizes = self._gather(np.array([self.rows[p] for _, *ps in ends for p in ps]))
+            ids, sizes = self._gather(np.array([self.rows[p] for _, core, end in ends for p in (core, end)]))
             self._remember([w for w, _, _ in ends], ids, sizes.reshape(-1, 2).sum(axis=1))
 
 
