@@ -46,7 +46,7 @@ def refresh_postings(postings: DataFrame, changed: DataFrame, removed_ids: DataF
 def write_postings(postings: DataFrame, path: str, partitions: int | None = None) -> str:
     """Write postings range-partitioned and sorted by term, so term lookups skip row groups."""
     parts = partitions or postings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (postings.repartitionByRange(int(parts), "term")
+    (postings.repartitionByRange(int(parts), "term", "user_id", "id")
      .sortWithinPartitions("term", "user_id", "id", "field", "pos")
      .write.mode("errorifexists").parquet(path))
     return path

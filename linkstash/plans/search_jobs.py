@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from linkstash.functions.params import PAGE_SIZE
 from linkstash.operators import paging, search
-from linkstash.operators.postings import build_postings
-from linkstash.sources.tables import read_table, table_exists
+from linkstash.operators.postings import build_postings, write_postings
+from linkstash.session import scratch_path
+from linkstash.sources.tables import read_table, table_exists, table_path
 
 
 def _load(spark: SparkSession, base_dir: str):
@@ -31,8 +32,10 @@ def postings_of(spark: SparkSession, base_dir: str, bookmarks: DataFrame) -> Dat
 
 
 def rebuild_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Postings of every bookmark, one row per token occurrence."""
-    return build_postings(read_table(spark, base_dir, "bookmarks"))
+    """Postings of every bookmark, one row per token occurrence, written sorted by term."""
+    path = table_path(scratch_path(spark, "postings"), "postings")
+    write_postings(build_postings(read_table(spark, base_dir, "bookmarks")), path)
+    return spark.read.parquet(path)
 
 
 def search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
