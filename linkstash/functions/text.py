@@ -24,6 +24,10 @@ TOKEN = TOKEN_CHAR + "+"
 # A token in original text: decomposed accents on Latin letters stay inside the token.
 RAW_TOKEN = f"(?:{TOKEN_CHAR}|{LATIN_MARKS})+"
 
+# A capital sigma that ends a word has a small form of its own. Lower-casing a whole text looks
+# past full stops for the end, so tokens settle it among their own characters first.
+FINAL_SIGMA = r"(?<=[\p{Lu}\p{Ll}\p{Lt}])\x{03A3}(?![\p{Lu}\p{Ll}\p{Lt}])"
+
 MARK_OPEN = "{{mark}}"
 MARK_CLOSE = "{{endmark}}"
 
@@ -56,7 +60,8 @@ def latin_fold_table() -> tuple[str, str]:
 def fold(col: Column) -> Column:
     """Lower-case and strip Latin diacritics, leaving token boundaries where they were."""
     src, dst = latin_fold_table()
-    lowered = F.lower(col)
+    sigmas = F.translate(F.regexp_replace(col, FINAL_SIGMA, "\u03c2"), "\u03a3", "\u03c3")
+    lowered = F.lower(sigmas)
     stripped = F.regexp_replace(lowered, LATIN_MARKS, "")
     return F.translate(stripped, src, dst)
 
@@ -167,12 +172,14 @@ def _py_rules():
     src, dst = latin_fold_table()
     marks = regex.compile("(?<=\\p{Script=Latin})[\u0300-\u036f]+")
     token = regex.compile(r"[\p{L}\p{N}\p{Co}]+")
-    return str.maketrans(src, dst), marks, token
+    sigma = regex.compile(FINAL_SIGMA.replace("\\x{03A3}", "\u03a3"))
+    return str.maketrans(src, dst), marks, token, sigma
 
 
 def py_fold(text: str) -> str:
-    table, marks, _ = _py_rules()
-    return marks.sub("", text.lower()).translate(table)
+    table, marks, _, sigma = _py_rules()
+    lowered = sigma.sub("\u03c2", text).replace("\u03a3", "\u03c3").lower()
+    return marks.sub("", lowered).translate(table)
 
 
 def py_tokenize(text: str | None) -> list[str]:

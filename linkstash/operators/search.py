@@ -95,6 +95,11 @@ def match_phrase(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
     parts = req_terms.select(
         "request_id", "user_id", F.size("tokens").alias("n"),
         F.posexplode("tokens").alias("k", "term"))
+    return _aligned(postings, parts)
+
+
+def _aligned(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Places where all ``n`` parts of a phrase, ``term`` at offset ``k``, stand in order."""
     hits = parts.join(postings.select("user_id", "term", "id", "field", "pos"),
                       ["user_id", "term"])
     starts = hits.select("request_id", "id", "field", "n",
@@ -106,23 +111,38 @@ def match_phrase(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
                     (F.col("start") + F.col("n") - 1).cast("int").alias("end")))
 
 
-def match_prefix(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
-    """``(request_id, id)``: every other term whole, and some token starting with the last token.
+def match_phrase_prefix(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
+    """Like ``match_phrase``, but the last token need only begin with the phrase's last token."""
+    size = F.size("tokens")
+    whole = (req_terms.select("request_id", "user_id", size.alias("n"),
+                              F.posexplode("tokens").alias("k", "term"))
+             .filter(F.col("k") < F.col("n") - 1))
+    last = req_terms.select("request_id", "user_id", size.alias("n"), (size - 1).alias("k"),
+                            F.element_at("tokens", -1).alias("prefix"))
+    return _aligned(postings, whole.unionByName(_complete_prefixes(postings, last)))
+
 
-    Prefixes are matched against each user's vocabulary (its distinct terms), expanded into
-    all their prefixes, so the lookup stays an equi-join.
+def _complete_prefixes(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with each ``prefix`` replaced by every ``term`` of the user that begins with it.
+
+    Terms are cut only to the lengths that the user's prefixes have, so the lookup is an
+    equi-join on a few rows per term.
     """
+    lengths = wanted.groupBy("user_id").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    starts = (postings.select("user_id", "term").distinct().join(lengths, "user_id")
+              .select("user_id", "term", F.explode("lengths").alias("length"))
+              .filter(F.col("length") <= F.length("term"))
+              .select("user_id", "term", F.substring("term", F.lit(1), F.col("length")).alias("prefix")))
+    return wanted.join(starts, ["user_id", "prefix"]).drop("prefix")
+
+
+def match_prefix(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
+    """``(request_id, id)``: every other term whole, and some token starting with the last token."""
     prefix_req = req_terms.select(
         "request_id", "user_id", F.element_at("tokens", -1).alias("prefix"),
         F.array_distinct(F.slice("tokens", 1, F.size("tokens") - 1)).alias("whole"))
-    vocab = postings.select("user_id", "term").distinct()
-    vocab_prefixes = vocab.select(
-        "user_id", "term",
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("term")),
-                              lambda n: F.substring(F.col("term"), 1, n))).alias("prefix"))
-    want = prefix_req.select("request_id", "user_id", "prefix")
-    matched_terms = want.join(vocab_prefixes, ["user_id", "prefix"]).select(
-        "request_id", "user_id", "term")
+    matched_terms = _complete_prefixes(postings,
+                                       prefix_req.select("request_id", "user_id", "prefix"))
     prefix_hits = (matched_terms.join(postings.select("user_id", "term", "id"),
                                       ["user_id", "term"])
                    .select("request_id", "id").distinct())

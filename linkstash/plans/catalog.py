@@ -32,6 +32,9 @@ JOBS = {
     "page_info": search_jobs.page_info,
     "conditional_list_pages": search_jobs.conditional_list_pages,
     "cursor_walk": search_jobs.cursor_walk,
+    "match_outside_url": search_jobs.match_outside_url,
+    "match_phrase_prefix": search_jobs.match_phrase_prefix,
+    "search_page_walk": search_jobs.search_page_walk,
     # users, polls, captures, constraints
     "changed_users": store_jobs.changed_users,
     "resolve_feed_polls": store_jobs.resolve_feed_polls,
@@ -39,6 +42,8 @@ JOBS = {
     "prefill_captures": store_jobs.prefill_captures,
     "ensure_feed_ids": store_jobs.ensure_feed_ids,
     "check_constraints": store_jobs.check_constraints,
+    "lookup_bookmarks": store_jobs.lookup_bookmarks,
+    "scan_user": store_jobs.scan_user,
     # archive
     "archive_states": archive_jobs.archive_states,
     "find_candidates": archive_jobs.find_candidates,
@@ -64,12 +69,15 @@ JOBS = {
     "rejected_edits": edit_jobs.rejected_edits,
     "upsert_isolated_users": edit_jobs.upsert_isolated_users,
     "refresh_postings": edit_jobs.refresh_postings,
+    "edit_then_search": edit_jobs.edit_then_search,
     # imports
     "import_exports": import_jobs.import_exports,
     "import_rejects": import_jobs.import_rejects,
     "import_file_failures": import_jobs.import_file_failures,
     "import_users": import_jobs.import_users,
     "export_elements": import_jobs.export_elements,
+    "import_then_search": import_jobs.import_then_search,
+    "export_bookmarks": import_jobs.export_bookmarks,
 }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkstash.functions.params import PAGE_SIZE
 from linkstash.operators import paging, search
 from linkstash.operators.postings import build_postings, write_postings
-from linkstash.session import scratch_path
+from linkstash.session import cut_lineage, scratch_path
 from linkstash.sources.tables import read_table, table_exists, table_path
 
 
@@ -94,6 +94,20 @@ def match_tag_field_search(spark: SparkSession, base_dir: str) -> DataFrame:
                                   fields=["tags"])
 
 
+def match_outside_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches by title, description and tags; terms that stand only in the URL don't count."""
+    bookmarks, requests = _load(spark, base_dir)
+    return search.match_all_terms(postings_of(spark, base_dir, bookmarks),
+                                  search.request_terms(requests), exclude_fields=["url"])
+
+
+def match_phrase_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place of a request's phrase, whose last word may be unfinished."""
+    bookmarks, requests = _load(spark, base_dir)
+    return search.match_phrase_prefix(postings_of(spark, base_dir, bookmarks),
+                                      search.request_terms(requests))
+
+
 def match_initial_token(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches where a field starts with the first search word."""
     bookmarks, requests = _load(spark, base_dir)
@@ -190,3 +204,17 @@ def conditional_list_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZ
 def cursor_walk(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFrame:
     """Every bookmark reached by following next-page cursors from each user's first page."""
     return paging.cursor_walk(read_table(spark, base_dir, "bookmarks"), n)
+
+
+def search_page_walk(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFrame:
+    """Every match of every search request, with the page that shows it when a reader follows
+    the next-page cursors; matches that the cursor skips have no page."""
+    bookmarks, requests = _load(spark, base_dir)
+    matches = search.match_all_terms(postings_of(spark, base_dir, bookmarks),
+                                     search.request_terms(requests))
+    dated = cut_lineage(matches.join(bookmarks.select("id", "created"), "id"), "matches")
+    # Each request's matches are walked like one user's collection.
+    walk = paging.cursor_walk(dated.withColumnRenamed("request_id", "user_id"), n)
+    pages = walk.select(F.col("user_id").alias("request_id"), "id", "page", "rank")
+    return dated.join(pages, ["request_id", "id"], "left").select(
+        "request_id", "id", "created", "page", "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstash.functions.times import month_cutoff
-from linkstash.operators import constraints, users as users_ops
+from linkstash.operators import constraints, paging, users as users_ops
 from linkstash.session import scratch_path
 from linkstash.sources.tables import read_table
 
@@ -48,3 +48,16 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     return constraints.check_constraints(read_table(spark, base_dir, "users"),
                                          read_table(spark, base_dir, "bookmarks"),
                                          read_table(spark, base_dir, "read_later"))
+
+
+def lookup_bookmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored bookmark behind every user and URL that the edit log names."""
+    keys = read_table(spark, base_dir, "edits").select(
+        "user_id", F.coalesce("url", F.lit("")).alias("url")).distinct()
+    return users_ops.lookup_bookmarks(read_table(spark, base_dir, "bookmarks"), keys)
+
+
+def scan_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole collection of every user who sent a request."""
+    return paging.scan_user(read_table(spark, base_dir, "bookmarks"),
+                            read_table(spark, base_dir, "list_requests"))
