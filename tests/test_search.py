@@ -117,24 +117,19 @@ def test_highlight_phrase_matches_equals_python(spark, base):
     assert got == expected
 
 
-def test_basic_search_cases(spark, tmp_path):
+def test_terms_may_stand_in_different_fields(spark, tmp_path):
     b = bookmarks(spark, [
-        dict(url="https://example.com/article1", title="Test Article 1",
-             description="This is a test article about technology", tags="tech,programming"),
-        dict(url="https://example.com/article2", title="Test Article 2",
-             description="Another test article about science", tags="science,research"),
-        dict(url="https://example.com/article3", title="Test Article 3",
-             description="A third test article about programming", tags="programming,golang"),
-    ])
-    req = table(spark, "list_requests", [dict(request_id=1, user_id=1, search="programming"),
-                                         dict(request_id=2, user_id=1, search="golang")])
+        dict(id=4, url="https://tides.test/harbour", title="Moon and sea", tags="Tides"),
+        dict(id=5, url="https://maps.test/", title="Harbour map", description="depth at low tide"),
+        dict(id=6, url="https://maps.test/old", title="Harbours", user_id=2, tags="tides harbour")])
+    req = table(spark, "list_requests", [dict(request_id=1, user_id=1, search="tides HARBOUR"),
+                                         dict(request_id=2, user_id=1, search="harbour")])
     store = str(tmp_path)
     b.write.parquet(f"{store}/bookmarks.parquet")
     req.write.parquet(f"{store}/list_requests.parquet")
     rows = search_jobs.search_pages(spark, store).collect()
-    assert sorted(r["id"] for r in rows if r["request_id"] == 1) == [1, 3]
-    (golang,) = [r for r in rows if r["request_id"] == 2]
-    assert golang["tags_html"] == "programming,<mark>golang</mark>"
+    assert sorted((r["request_id"], r["id"]) for r in rows) == [(1, 4), (2, 4), (2, 5)]
+    assert {r["tags_html"] for r in rows if r["request_id"] == 1} == {"<mark>Tides</mark>"}
 
 
 def test_phrase_never_spans_fields(spark, tmp_path):
