@@ -105,13 +105,16 @@ def fetch_from_answers(queue: DataFrame, web_pages: DataFrame,
     URLs are fetched. A success is an answer without a transport error, whatever its HTTP
     status. Bodies are cut to ``max_bytes``; ``body_bytes`` keeps the uncut length.
     """
-    answers = (web_pages.dropDuplicates(["url", "attempt"])
-               .select("url", "attempt", "http_status", "content_type", "body", "error"))
     q = queue.select("id", "url", (F.col("retrieval_attempt_count") + 1).cast("int")
                      .alias("attempt"))
     allowed = url_scheme(F.col("url")).isin(*FETCHABLE_SCHEMES)
     q = q.withColumn("allowed", allowed)
-    a = answers.withColumnRenamed("url", "a_url").withColumnRenamed("attempt", "a_attempt")
+    # Only the queue's own answers are shuffled. Their bodies unpack to far more than the size
+    # that Spark would judge a broadcast by, so the join is always by key.
+    answers = (web_pages.join(q.filter("allowed").select("url", "attempt"), ["url", "attempt"], "left_semi")
+               .dropDuplicates(["url", "attempt"]))
+    a = answers.select(F.col("url").alias("a_url"), F.col("attempt").alias("a_attempt"),
+                       "http_status", "content_type", "body", "error").hint("merge")
     joined = q.join(a, (F.col("allowed")) & (F.col("url") == F.col("a_url"))
                     & (F.col("attempt") == F.col("a_attempt")), "left")
     answered = F.col("a_url").isNotNull()

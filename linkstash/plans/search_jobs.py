@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the tables and returns a DataFrame; the
 plan stays lazy so callers can write, count or page it. Search reads the store's ``postings``
-table when there is one (kept current by the edit and import jobs, sorted by term); otherwise
+table when it is no older than the bookmarks (the edit and import jobs write both); otherwise
 the index is built from the same bookmarks snapshot the job reads.
 """
 
@@ -15,7 +15,7 @@ from linkstash.functions.params import PAGE_SIZE
 from linkstash.operators import paging, search
 from linkstash.operators.postings import build_postings, write_postings
 from linkstash.session import cut_lineage, scratch_path
-from linkstash.sources.tables import read_table, table_exists, table_path
+from linkstash.sources.tables import read_table, table_path, written_at
 
 
 def _load(spark: SparkSession, base_dir: str):
@@ -25,8 +25,12 @@ def _load(spark: SparkSession, base_dir: str):
 
 
 def postings_of(spark: SparkSession, base_dir: str, bookmarks: DataFrame) -> DataFrame:
-    """The stored postings of the store, or postings built from ``bookmarks``."""
-    if table_exists(spark, base_dir, "postings"):
+    """The stored postings of the store, or postings built from ``bookmarks``.
+
+    Postings older than the stored bookmarks may miss some, so they are built anew.
+    """
+    stored = written_at(spark, base_dir, "postings")
+    if stored is not None and stored >= (written_at(spark, base_dir, "bookmarks") or 0):
         return read_table(spark, base_dir, "postings")
     return build_postings(bookmarks)
 

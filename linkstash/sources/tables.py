@@ -45,8 +45,10 @@ def write_version(df: DataFrame, path: str, sort_within: list[str] | None = None
     return path
 
 
-def table_exists(spark: SparkSession, base_dir: str, name: str) -> bool:
-    """Whether the store folder holds a table (works for any Hadoop file system)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+def written_at(spark: SparkSession, base_dir: str, name: str) -> int | None:
+    """When a table's newest file was written, or None without the table (any Hadoop file system)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    return max((f.getModificationTime() for f in files.listStatus(path)), default=0)

@@ -1,10 +1,13 @@
 """Tables written by an import or an edit log form a store that the next job can read."""
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
+from helpers import bookmarks
 from linkstash.functions.params import parse_direction, parse_offset
+from linkstash.operators.postings import build_postings, write_postings
 from linkstash.plans import edit_jobs, import_jobs, search_jobs
 from linkstash.session import scratch_path
 from linkstash.sources.exports import rfc3339_seconds
@@ -21,10 +24,10 @@ def test_search_finds_what_was_just_imported(spark, sf001):
         .write.parquet(table_path(store, "export_files"))
     imported = scratch_path(spark, "store")
     import_jobs.run_import(spark, store, imported)
-    bookmarks = read_table(spark, imported, "bookmarks")
-    owner = bookmarks.filter("url LIKE '%zyzzyva'").first().user_id
+    merged = read_table(spark, imported, "bookmarks")
+    owner = merged.filter("url LIKE '%zyzzyva'").first().user_id
     assert read_table(spark, imported, "users").filter(F.col("id") == owner).first().username == "new.person"
-    postings = search_jobs.postings_of(spark, imported, bookmarks)
+    postings = search_jobs.postings_of(spark, imported, merged)
     assert postings.filter("term = 'zyzzyva'").count() == 2
 
 
@@ -38,3 +41,18 @@ def test_trailing_line_feeds_are_not_numbers_or_times(spark):
     raw = spark.createDataFrame([("0\n",), ("12\n",), ("2025-01-02T00:00:00Z\n",)], "raw string")
     rows = raw.select(parse_direction(F.col("raw")), parse_offset(F.col("raw"), F.lit(1)), rfc3339_seconds(F.col("raw"))).collect()
     assert [tuple(r) for r in rows] == [(1, 0, None)] * 3
+
+
+def test_postings_older_than_the_bookmarks_are_not_used(spark, tmp_path):
+    store = str(tmp_path)
+    bookmarks(spark, [dict(title="heron")]).write.parquet(table_path(store, "bookmarks"))
+    write_postings(build_postings(read_table(spark, store, "bookmarks")), table_path(store, "postings"))
+
+    def terms():
+        rows = search_jobs.postings_of(spark, store, read_table(spark, store, "bookmarks"))
+        return {r.term for r in rows.filter("field = 'title'").collect()}
+
+    assert terms() == {"heron"}
+    time.sleep(0.1)
+    bookmarks(spark, [dict(title="egret")]).write.mode("overwrite").parquet(table_path(store, "bookmarks"))
+    assert terms() == {"egret"}
