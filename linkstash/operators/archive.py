@@ -132,15 +132,17 @@ def fetch_from_answers(queue: DataFrame, web_pages: DataFrame,
         F.when(~ok, error).alias("error"))
 
 
-def record_results(read_later: DataFrame, outcomes: DataFrame, as_of) -> DataFrame:
+def record_results(read_later: DataFrame, outcomes: DataFrame, as_of, attempts=1) -> DataFrame:
     """Apply fetch outcomes to the archive; rows without an outcome are unchanged.
 
-    ``outcomes`` holds ``id, success, content_type, title, byline, content``. Every outcome
-    counts one attempt. A failure sets status 1 and nothing else; a success sets status 0,
+    ``outcomes`` holds ``id, success, content_type, title, byline, content``, one row per
+    archive row. An outcome counts ``attempts`` attempts and was seen at ``as_of``; both are
+    numbers or columns of ``outcomes``. A failure sets status 1 and nothing else; a success sets status 0,
     ``retrieval_time = as_of``, the header, the extracted title and byline, and non-NULL
     content. There is no back-off.
     """
-    o = outcomes.select("id", F.col("success").alias("o_success"),
+    o = outcomes.select("id", F.col("success").alias("o_success"), F.lit(as_of).alias("o_time"),
+                        F.lit(attempts).alias("o_attempts"),
                         F.col("content_type").alias("o_type"), F.col("title").alias("o_title"),
                         F.col("byline").alias("o_byline"), F.col("content").alias("o_content"))
     j = read_later.join(o, "id", "left")
@@ -152,11 +154,11 @@ def record_results(read_later: DataFrame, outcomes: DataFrame, as_of) -> DataFra
 
     return j.select(
         "id", "user_id", "bookmark_id",
-        F.when(hit, F.col("retrieval_attempt_count") + 1)
+        F.when(hit, F.col("retrieval_attempt_count") + F.col("o_attempts"))
         .otherwise(F.col("retrieval_attempt_count")).cast("int").alias("retrieval_attempt_count"),
         F.when(won, F.lit(0)).when(hit, F.lit(1)).otherwise(F.col("retrieval_status"))
         .cast("int").alias("retrieval_status"),
-        pick(F.lit(as_of).cast("long"), "retrieval_time").cast("long").alias("retrieval_time"),
+        pick(F.col("o_time"), "retrieval_time").cast("long").alias("retrieval_time"),
         pick(F.coalesce("o_title", F.lit("")), "title").alias("title"),
         pick(F.coalesce("o_byline", F.lit("")), "byline").alias("byline"),
         pick(F.coalesce("o_content", F.lit("")), "content").alias("content"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from linkstash.plans import archive_jobs, edit_jobs, feed_jobs, import_jobs, search_jobs, store_jobs
+from linkstash.plans import (archive_jobs, edit_jobs, feed_jobs, import_jobs, month_job, search_jobs,
+                             store_jobs)
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -62,6 +63,7 @@ JOBS = {
     "feed_items": feed_jobs.feed_items,
     "serve_feed_polls": feed_jobs.serve_feed_polls,
     "publish_feeds": feed_jobs.publish_feeds,
+    "feed_documents": feed_jobs.feed_documents,
     # edits
     "apply_edits": edit_jobs.apply_edits,
     "apply_edits_users": edit_jobs.apply_edits_users,
@@ -70,6 +72,7 @@ JOBS = {
     "upsert_isolated_users": edit_jobs.upsert_isolated_users,
     "refresh_postings": edit_jobs.refresh_postings,
     "edit_then_search": edit_jobs.edit_then_search,
+    "cross_user_overwrites": edit_jobs.cross_user_overwrites,
     # imports
     "import_exports": import_jobs.import_exports,
     "import_rejects": import_jobs.import_rejects,
@@ -78,6 +81,8 @@ JOBS = {
     "export_elements": import_jobs.export_elements,
     "import_then_search": import_jobs.import_then_search,
     "export_bookmarks": import_jobs.export_bookmarks,
+    # everything
+    "run_whole_store": month_job.run_whole_store,
 }
 
 

@@ -30,7 +30,7 @@ class FeedPublisher:
         self.spark = spark
         self.ledger = Ledger(spark, state_dir)
         self.bookmarks = read_table(spark, store_dir, "bookmarks")
-        self.users = read_table(spark, store_dir, "users")
+        self.users = feeds.feed_owners(read_table(spark, store_dir, "users"))
         self.base_url = base_url
         self.as_of = as_of
 
@@ -75,8 +75,7 @@ class FeedPublisher:
         outputs["documents"] = ledger.attempt_dir("documents", batch_id)
         feeds.write_documents(lines, outputs["documents"])
         counts = items.groupBy("feed_id").agg(F.count("*").alias("items"))
-        fresh = (owners.filter(F.col("feed_id").isNotNull())
-                 .select("feed_id", F.col("id").alias("user_id"))
+        fresh = (owners.select("feed_id", F.col("id").alias("user_id"))
                  .join(counts, "feed_id", "left").fillna(0, subset=["items"])
                  .withColumn("path", F.concat(F.lit(outputs["documents"] + "/feed_id="),
                                               F.col("feed_id")))

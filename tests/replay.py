@@ -51,3 +51,24 @@ def replay(bookmarks: pd.DataFrame, edits: pd.DataFrame, base_id: int, isolated:
             else:
                 rejected.append((e["seq"], "no_match"))
     return rows, removed, rejected
+
+
+def overwrites(bookmarks: pd.DataFrame, edits: pd.DataFrame) -> list[tuple]:
+    """Upserts on another user's row: (seq, url, user, owner, time, the five old values)."""
+    rows = {r["url"]: [r["user_id"], _text(r["title"]), _text(r["description"]), _text(r["tags"]),
+                       r["private"], r["readlater"]] for r in bookmarks.to_dict("records")}
+    lost = []
+    for e in _clean(edits).to_dict("records"):
+        url, user = _text(e["url"]), e["user_id"]
+        if url == "":
+            continue
+        if e["op"] == "delete":
+            if url in rows and rows[url][0] == user:
+                del rows[url]
+            continue
+        owner, *old = rows.get(url, [user])
+        if owner != user:
+            lost.append((e["seq"], url, user, owner, e["edited_at"], *old))
+        rows[url] = [owner, _text(e["title"]), _text(e["description"]), _text(e["tags"]),
+                     _flag(e["private"]), _flag(e["readlater"])]
+    return lost

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from archive_replay import simulate
 from helpers import T0, as_dicts, bookmarks, table
 from linkstash.operators import archive, content
 from linkstash.plans import archive_jobs
@@ -109,46 +110,6 @@ def test_record_results(spark):
                       "content": None, "content_type": None}
 
 
-def _simulate(b, r, pages, passes, limit, cutoff_of, enqueue_each=True):
-    """Plain-Python archive passes: the oracle for the pass jobs (content not compared)."""
-    import copy
-
-    from linkstash.functions.times import month_cutoff_value
-
-    rows = {x["id"]: copy.copy(x) for x in r}
-    books = {x["id"]: x for x in b}
-    answers = {}
-    for p in pages:
-        answers.setdefault((p["url"], p["attempt"]), p)
-    for k, as_of in enumerate(passes):
-        cutoff = cutoff_of(as_of)
-        if enqueue_each or k == 0:
-            have = {x["bookmark_id"] for x in rows.values()}
-            nid = max(rows) if rows else 0
-            for bid in sorted(x["id"] for x in b if x["readlater"] and x["created"] > cutoff
-                              and x["id"] not in have):
-                nid += 1
-                rows[nid] = dict(id=nid, user_id=books[bid]["user_id"], bookmark_id=bid,
-                                 retrieval_attempt_count=0, retrieval_status=0,
-                                 retrieval_time=None, content_type=None, content=None)
-        aged = {x["id"] for x in b if x["readlater"] and x["created"] < cutoff}
-        rows = {i: x for i, x in rows.items() if x["bookmark_id"] not in aged}
-        open_ids = sorted(i for i, x in rows.items() if x["content"] is None
-                          and x["retrieval_attempt_count"] < 3 and x["bookmark_id"] in books)
-        for i in open_ids[:limit] if limit else open_ids:
-            x = rows[i]
-            url = books[x["bookmark_id"]]["url"]
-            scheme = url.split(":", 1)[0].lower() if ":" in url else ""
-            a = answers.get((url, x["retrieval_attempt_count"] + 1))
-            x["retrieval_attempt_count"] += 1
-            if scheme in ("http", "https") and a is not None and a["error"] is None:
-                x.update(retrieval_status=0, retrieval_time=as_of,
-                         content_type=a["content_type"] or "", content="set")
-            else:
-                x["retrieval_status"] = 1
-    return rows
-
-
 def _compare(got_df, expected):
     got = {r["id"]: r for r in as_dicts(got_df)}
     assert set(got) == set(expected)
@@ -170,7 +131,7 @@ def test_archive_cycle_equals_simulation(spark, sf001):
     from linkstash.functions.times import month_cutoff_value
 
     b, r, p = _tables(spark, sf001)
-    expected = _simulate(b, r, p, [T0], 20, month_cutoff_value)
+    expected = simulate(b, r, p, [T0], 20, month_cutoff_value)
     _compare(archive_jobs.archive_cycle(spark, sf001), expected)
 
 
@@ -178,7 +139,7 @@ def test_archive_until_settled_equals_simulation(spark, sf001):
     b, r, p = _tables(spark, sf001)
     out = archive_jobs.archive_until_settled(spark, sf001)
     passes = out.first()["passes"]
-    expected = _simulate(b, r, p, [T0 + 300 * k for k in range(passes)], None,
+    expected = simulate(b, r, p, [T0 + 300 * k for k in range(passes)], None,
                          lambda _: CUTOFF, enqueue_each=False)
     _compare(out.withColumn("content", F.when(F.col("retrieval_status") == 0, F.lit("x"))), {
         i: {**x, "content": x["content"] if x["retrieval_status"] == 0 else None}
@@ -192,5 +153,5 @@ def test_archive_stream_equals_simulation(spark, sf001):
     from linkstash.plans import stream_jobs
 
     b, r, p = _tables(spark, sf001)
-    expected = _simulate(b, r, p, [T0 + 300 * k for k in range(4)], 20, month_cutoff_value)
+    expected = simulate(b, r, p, [T0 + 300 * k for k in range(4)], 20, month_cutoff_value)
     _compare(stream_jobs.archive_stream(spark, sf001), expected)
