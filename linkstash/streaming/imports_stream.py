@@ -5,7 +5,8 @@ importable files are appended to an element log bucketed by URL. Then only the U
 batch brings are re-decided from the whole element log of those URLs: the first occurrence
 by ``(file_id, position)`` loads unless the URL was already stored. Each batch writes only
 those URLs' decisions; ``loaded`` merges them on read. Unseen usernames get new
-users, written once per batch so their ids and random feed ids stay stable.
+users and new URLs new bookmark ids, written once per batch so that they stay stable.
+``write_store`` writes the bookmarks and users so far as a store that other jobs read.
 """
 
 from __future__ import annotations
@@ -17,8 +18,11 @@ from pyspark.sql import types as T
 from linkstash import schemas
 from linkstash.operators import imports
 from linkstash.operators.archive import max_id
+from linkstash.operators.ranking import rank_by_key
+from linkstash.operators.users import owners_by
+from linkstash.schemas import BOOKMARK_COLUMNS
 from linkstash.sources.exports import export_elements, parse_export_files
-from linkstash.sources.tables import read_table
+from linkstash.sources.tables import read_table, table_path
 from linkstash.streaming.ledger import Ledger
 
 URL_BUCKETS = 64
@@ -33,6 +37,9 @@ TOUCHED_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
                                T.StructField("batch_id", T.LongType())])
 
 
+BOOKMARK_IDS = T.StructType([T.StructField("url", T.StringType()), T.StructField("id", T.LongType())])
+
+
 class ImportStream:
     def __init__(self, spark: SparkSession, store_dir: str, state_dir: str):
         self.spark = spark
@@ -59,6 +66,27 @@ class ImportStream:
         rows = self.ledger.read_partitioned("loaded", LOADED_ROWS)
         return rows.join(latest, ["url", "batch_id"], "left_semi").drop("batch_id")
 
+    def bookmark_ids(self) -> DataFrame:
+        """``(url, id)`` of every URL that the stream brought."""
+        if self.ledger.last() is None:
+            return self.spark.createDataFrame([], BOOKMARK_IDS)
+        return self.ledger.read_partitioned("bookmark_ids", BOOKMARK_IDS)
+
+    def bookmarks(self) -> DataFrame:
+        """The stored bookmarks and those loaded so far, with their ids and owners."""
+        stored = self.base_bookmarks.select(*BOOKMARK_COLUMNS)
+        loaded = self.loaded()
+        if loaded is None:
+            return stored
+        return stored.unionByName(loaded.join(self.bookmark_ids(), "url")
+                                  .join(owners_by(self.users(), "username"), "username")
+                                  .select(*BOOKMARK_COLUMNS))
+
+    def write_store(self, out_dir: str) -> None:
+        """Write the bookmarks and users so far as new table versions under ``out_dir``."""
+        self.bookmarks().write.parquet(table_path(out_dir, "bookmarks"))
+        self.users().write.parquet(table_path(out_dir, "users"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.is_committed(batch_id):
             return
@@ -95,6 +123,14 @@ class ImportStream:
         outputs["loaded"] = ledger.attempt_dir("loaded", batch_id)
         fresh.select(*[f.name for f in LOADED_ROWS.fields if f.name != "batch_id"], tag) \
             .write.parquet(outputs["loaded"])
+        # A URL keeps its id when a later batch brings an earlier file that decides its values.
+        known = self.bookmark_ids()
+        unnumbered = (spark.read.schema(LOADED_ROWS).parquet(outputs["loaded"])
+                      .join(known, "url", "left_anti").select("url", imports.order_key().alias("k")))
+        base_id = max(max_id(self.base_bookmarks), max_id(known))
+        outputs["bookmark_ids"] = ledger.attempt_dir("bookmark_ids", batch_id)
+        rank_by_key(unnumbered, "k").select("url", (F.col("rank") + base_id).alias("id")) \
+            .write.parquet(outputs["bookmark_ids"])
         ledger.commit(batch_id, outputs)
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from linkstash.operators import edits as E
 from linkstash.operators import imports
@@ -68,6 +69,13 @@ def test_import_stream_split_equals_batch(spark, sf001, tmp_path):
         read_table(spark, base, "bookmarks"))
     cols = ["file_id", "position", "url", "title", "created"]
     assert rows(processor.loaded().select(*cols), "url") == rows(loaded.select(*cols), "url")
+    store = str(tmp_path / "store")
+    processor.write_store(store)
+    stored, merged = read_table(spark, base, "bookmarks"), read_table(spark, store, "bookmarks")
+    assert merged.select("id").distinct().count() == merged.count() == stored.count() + loaded.count()
+    owners = read_table(spark, store, "users").select(F.col("id").alias("user_id"), "username")
+    added = merged.join(stored, "id", "left_anti").join(owners, "user_id")
+    assert rows(added.select("username", "url"), "url") == rows(loaded.select("username", "url"), "url")
 
 
 def test_archive_service_restart_does_not_count_twice(spark, sf001, tmp_path):
