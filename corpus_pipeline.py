@@ -31,12 +31,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, store_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
     """Documents repeated or left out so that small sources weigh more, in random order."""
-    return jobs.tempered_mixture(docs)
+    return jobs.tempered_mixture(docs, place_col="place")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
-    """The index of the token files that hold the mixture."""
-    return jobs.write_document_tokens(docs)
+    """The index of the token files that hold the mixture in its random order."""
+    return jobs.write_document_tokens(docs, order_cols=["place"])
 
 
 STAGES = [

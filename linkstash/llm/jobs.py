@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,14 +32,15 @@ def benchmark_contamination(spark: SparkSession, store_dir: str) -> DataFrame:
                         (F.col("m.n_hit") > 0).alias("contaminated"), F.col("m.longest").alias("longest_match"))
 
 
-def write_document_tokens(docs: DataFrame) -> DataFrame:
+def write_document_tokens(docs: DataFrame, order_cols: Sequence[str] = ()) -> DataFrame:
     """Encode documents to coded token files in the shared scratch folder and index them.
 
+    They are written in the order of ``order_cols``, or else of their ids.
     The files are read back: each document's place, number of ids and the checksum of its ids.
     """
     path = scratch_path(docs.sparkSession, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_tokens(docs, path, tokenizer, end_id=1, words_apart=True)
+    token_files.write_tokens(docs, path, tokenizer, end_id=1, words_apart=True, order_cols=order_cols)
     tokens = token_files.read_tokens(docs.sparkSession, path)
     return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -63,10 +64,10 @@ def document_languages(spark: SparkSession, store_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def tempered_mixture(docs: DataFrame, copy_col: str | None = None) -> DataFrame:
+def tempered_mixture(docs: DataFrame, copy_col: str | None = None, place_col: str | None = None) -> DataFrame:
     """Mix sources by the square root of their sizes, which lifts small sources."""
     weights = {source: size ** 0.5 for source, size in mixing.source_sizes(docs).items()}
-    return mixing.mix_sources(docs, weights, copy_col=copy_col)
+    return mixing.mix_sources(docs, weights, copy_col=copy_col, place_col=place_col)
 
 
 def mixed_documents(spark: SparkSession, store_dir: str) -> DataFrame:

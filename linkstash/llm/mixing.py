@@ -48,19 +48,22 @@ def _uniform(*parts: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float], seed: int = 0, id_col: str = "doc_id",
-                source_col: str = "source", text_col: str = "text", copy_col: str | None = None) -> DataFrame:
+                source_col: str = "source", text_col: str = "text", copy_col: str | None = None,
+                place_col: str | None = None) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in a global random order.
 
     ``weights`` names the sources of the mixture; documents of others are not part of it. The
     columns stay as they are. ``copy_col`` adds (or replaces) a column that numbers the copies of
-    a document from 1. Rows equal in id and text draw the same number. A null source is a source.
+    a document from 1, and ``place_col`` one with the random numbers that the rows are in order
+    of, for later steps that deal them out anew. Rows equal in id and text draw the same number.
+    A null source is a source.
     """
     rates = repetition_rates(source_sizes(docs, source_col, text_col), weights)
     rows = [{"source": s, "draws": (n := max(1, math.ceil(r / LARGEST_MEAN))), "steps": poisson_steps(r / n)}
             for s, r in rates.items()]
     # One row per named source, so its size is bounded by the weights given.
     table = literal_table(docs.sparkSession, rows, "source string, draws int, steps array<double>")
-    columns = [docs[c] for c in docs.columns if c != copy_col]
+    columns = [docs[c] for c in docs.columns if c not in (copy_col, place_col)]
     key = F.xxhash64(docs[id_col], docs[text_col], F.lit(seed))
 
     def drawn(total: Column, draw: Column) -> Column:
@@ -72,4 +75,5 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], seed: int = 0
     repeated = numbered.filter("copies > 0").select("doc", "key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     placed = repeated.withColumn("place", F.xxhash64("key", "copy", F.lit("place")))
     shuffled = placed.repartition("place").sortWithinPartitions("place")
-    return shuffled.select("doc.*", *([F.col("copy").alias(copy_col)] if copy_col else []))
+    added = {"copy": copy_col, "place": place_col}
+    return shuffled.select("doc.*", *(F.col(c).alias(name) for c, name in added.items() if name))

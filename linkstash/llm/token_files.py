@@ -2,15 +2,15 @@
 
 The files are Parquet tables with one row per block. A task codes its documents in runs; all
 blocks of a run share one frequency table, and each block can be decoded alone, whole or from
-any of its checkpoints. A checksum guards the ids of every block. Documents stand in ascending
-id order over all parts, and no document is split between blocks.
+any of its checkpoints. A checksum guards the ids of every block. Documents stand in one order
+over all parts, by default that of their ids, and no document is split between blocks.
 """
 
 from __future__ import annotations
 
 import gc
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
 from operator import itemgetter
 
@@ -155,11 +155,12 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,
-                 words_apart: bool = False, id_col: str = "doc_id", text_col: str = "text") -> None:
+                 words_apart: bool = False, id_col: str = "doc_id", text_col: str = "text",
+                 order_cols: Sequence[str] = ()) -> None:
     """Encode every whole text, close it with ``end_id`` and write the blocks to ``path``.
 
-    Documents are written in ascending id order; rows with one id stand side by side in the
-    order of their texts, and rows without an id come first. A null text is an empty one. See
+    Documents are written in ascending order of ``order_cols``, then of their ids and texts; nulls
+    come first. Without ``order_cols`` that is id order. A null text is an empty one. See
     ``TextEncoder`` for ``words_apart``. An empty table gives an empty set of blocks.
     """
     spark = docs.sparkSession
@@ -180,9 +181,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int |
         if run:
             yield from _code_run(part, first, run)
 
-    ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(code, BLOCKS_DDL).write.parquet(path)
+    places = {f"place_{i}": F.col(c) for i, c in enumerate(order_cols)}
+    ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                          *(c.alias(name) for name, c in places.items()))
+    ordered = ordered.repartitionByRange(*(places or ["doc_id"])).sortWithinPartitions(*places, "doc_id", "text")
+    ordered.select("doc_id", "text").mapInArrow(code, BLOCKS_DDL).write.parquet(path)
 
 
 def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkstash.llm import rans, token_files
 from linkstash.session import scratch_path
 
@@ -82,3 +83,17 @@ def test_empty_table(spark):
     out = scratch_path(spark, "tokens")
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), out, tokenizer_file())
     assert token_files.read_tokens(spark, out).count() == 0
+
+
+def test_mixture_keeps_its_random_order(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer_file()))
+    rows = [(i, "word " * (i % 9), "big" if i % 20 else "small") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").cache()
+    expected = [r.doc_id for r in sorted(mixed.collect(), key=lambda r: r.place)]
+    index = corpus_pipeline.write_tokens(spark, mixed.repartition(3), "").collect()
+    written = [r.doc_id for r in sorted(index, key=lambda r: r.start)]
+    assert written == expected and len(set(written)) < len(written)
+    # Hardly any copies side by side, and about half of the steps go to a smaller id.
+    steps = np.diff(written)
+    assert (steps == 0).sum() < len(steps) / 20 and 0.4 < (steps < 0).mean() < 0.6
