@@ -20,6 +20,10 @@ COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}(©<\n]*+(?:copyright[ \t:]*+(?:\(c\)|©|\p
                   r"|\(c\)|©|all rights reserved[^\p{L}\n]*+$).*+$")
 #: A number or bullet letter that opens a list item.
 LIST_MARK = r"(?m)^[ \t]*+\(?(?:\p{N}{1,3}|[a-z])[.)][ \t]"
+#: The line after which licences only tell how to apply them. Many copies end there.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: Postal addresses of the publisher of the GNU licences, in which copies of one text differ.
+POSTAL_ADDRESS = r"(?s)\b(?:675 mass ave|59 temple place|51 franklin st).{0,80}?\busa\b"
 #: Spellings that licence texts use for one another, after punctuation is gone.
 SAME_WORDS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -32,7 +36,7 @@ SAME_WORDS = {
 def canonical_text(text: Column) -> Column:
     """The text as lower-case words with single spaces, without copyright lines; null as empty."""
     plain = F.lower(F.coalesce(text, F.lit("")))
-    for pattern in (COPYRIGHT_LINE, LIST_MARK, r"[^\p{L}\p{N}]++"):
+    for pattern in (COPYRIGHT_LINE, POSTAL_ADDRESS, LIST_MARK, r"[^\p{L}\p{N}]++"):
         plain = F.regexp_replace(plain, pattern, " ")
     plain = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
     for spelling, usual in SAME_WORDS.items():
@@ -50,15 +54,21 @@ def known_licenses() -> dict[str, str]:
     return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in texts}
 
 
+def _usual_forms(content: str) -> set[str]:
+    """The text with and without its first line and what follows the end of its terms."""
+    terms, end, _ = content.strip().partition(END_OF_TERMS)
+    forms = {content.strip(), terms + end, terms}
+    return {part for form in forms for part in (form, form.partition("\n")[2]) if part.strip()}
+
+
 def identify_licenses(docs: DataFrame, licenses: dict[str, str], text_col: str = "text",
                       license_col: str = "license_id", digest_col: str = "text_digest") -> DataFrame:
     """Add the digest of every whole text and the name of the licence that it is, or null.
 
-    The first line of a licence that names it ("MIT License") may be missing. Of licences with
-    one canonical text the first name in order wins. Columns of the added names are replaced.
+    The first line of a licence that names it ("MIT License") may be missing, and so may the notes
+    behind the end of its terms. Of licences with one canonical text the first name in order wins. Columns of the added names are replaced.
     """
-    rows = [{"name": name, "content": part} for name, content in licenses.items()
-            for part in {content, content.strip().partition("\n")[2]} if part.strip()]
+    rows = [{"name": name, "content": part} for name, content in licenses.items() for part in _usual_forms(content)]
     table = literal_table(docs.sparkSession, rows, "name string, content string")
     known = table.groupBy(text_digest(F.col("content")).alias("digest")).agg(F.min("name").alias("name"))
     columns = [docs[c] for c in docs.columns if c not in (license_col, digest_col)]
