@@ -16,8 +16,16 @@ from linkstash.llm.literals import literal_table
 
 #: A line that starts with a copyright mark and a year or holder, or that only reserves all
 #: rights. A wrapped line may start with "copyright notice", so the word alone is not enough.
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}(©<\n]*+(?:copyright[ \t:]*+(?:\(c\)|©|\p{N}|<|\[|by\b)"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}(©<\n]*+(?:copyright[ \t:]*+(?:\(c\)|©|\p{N}|<|\[|\{|by\b)"
                   r"|\(c\)|©|all rights reserved[^\p{L}\n]*+$).*+$")
+#: Words behind "copyright" that make it prose and not the mark before a holder's name.
+PROSE = (r"(?:notices?|holders?|owners?|ownership|statements?|laws?|licen[cs]\w*|protect\w*|interests?|disclaimers?|infring\w*"
+         r"|claims?|rights?|materials?|works?|terms?|permissions?|information|treat\w+|and|or|in|is|of|to|as|for|on|are|not|may"
+         r"|shall|under|this|that|which|with|from)\b")
+#: A paragraph that opens with a copyright mark and a holder without a year. It ends at a blank
+#: line or where the terms begin.
+HOLDER_PARAGRAPH = (r"(?m)(?:\A|^[^\p{L}\p{N}\n]*+\n)[^\p{L}\p{N}\n]*+copyright[ \t:]++(?!" + PROSE + r")[^\n]*+"
+                    r"(?:\n[^\p{L}\p{N}\n]*+(?!permission|redistribution|licensed|this|everyone|use\b)[\p{L}\p{N}][^\n]*+)*+")
 #: A number or bullet letter that opens a list item.
 LIST_MARK = r"(?m)^[ \t]*+\(?(?:\p{N}{1,3}|[a-z])[.)][ \t]"
 #: The line after which licences only tell how to apply them. Many copies end there.
@@ -36,7 +44,7 @@ SAME_WORDS = {
 def canonical_text(text: Column) -> Column:
     """The text as lower-case words with single spaces, without copyright lines; null as empty."""
     plain = F.lower(F.coalesce(text, F.lit("")))
-    for pattern in (COPYRIGHT_LINE, POSTAL_ADDRESS, LIST_MARK, r"[^\p{L}\p{N}]++"):
+    for pattern in (COPYRIGHT_LINE, HOLDER_PARAGRAPH, POSTAL_ADDRESS, LIST_MARK, r"[^\p{L}\p{N}]++"):
         plain = F.regexp_replace(plain, pattern, " ")
     plain = F.concat(F.lit(" "), F.trim(plain), F.lit(" "))
     for spelling, usual in SAME_WORDS.items():
