@@ -5,14 +5,13 @@ fingerprint picks one shingle and a quantised weight such that two documents pic
 a probability equal to their generalised Jaccard similarity, the sum of the smaller weights over
 the sum of the larger ones. So the share of equal samples estimates that similarity.
 
-The random numbers of a shingle (two gamma ones and a uniform one for each sample) come from a
-fixed table, at a place hashed from the shingle and the number of the sample.
+The random numbers of a shingle (two gamma ones and a uniform one for each sample) are derived from
+its whole hash and the number of the sample, so they are its own in texts of any length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,45 +35,56 @@ class Sampler:
 
     def __init__(self, samples: int, seed: int = 1):
         draws = np.random.Generator(np.random.PCG64(seed))
-        uniform = 1.0 - draws.random((5, 1 << 16))
-        # The sum of two exponential numbers has a gamma distribution of shape 2.
-        r, log_c = -np.log(uniform[0] * uniform[1]), np.log(-np.log(uniform[2] * uniform[3]))
-        beta = uniform[4] % 1.0
-        # In order of the ranks of weight 1, so that for such terms the smallest place wins.
-        order = np.argsort(log_c - r * (1 - beta), kind="stable")
-        self.r, self.log_c, self.beta = r[order], log_c[order], beta[order]
-        self.factors, self.shifts = draws.integers(0, 1 << 32, (2, samples, 1), np.uint32)
-        self.factors |= np.uint32(1)
-        self.ranks = lru_cache(maxsize=256)(self._ranks)
-
-    def _ranks(self, weight: int) -> np.ndarray:
-        """For each place of the table, the logarithm that the chosen term has the smallest of."""
-        return self.log_c - self.r * (self.steps(weight) - self.beta) - self.r
-
-    def steps(self, weight, at=slice(None)) -> np.ndarray:
-        """The quantised logarithm of a weight; near weights share it often."""
-        return np.floor(np.log(weight) / self.r[at] + self.beta[at])
+        self.factors, self.shifts = draws.integers(0, 1 << 64, (2, samples, 1), np.uint64)
+        self.factors |= np.uint64(1)
+
+    @staticmethod
+    def _ranks(places: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithms that the chosen term has the smallest of, and the quantised weights.
+
+        Three exponential numbers give the two gamma ones ``c`` and ``r`` and the uniform ``beta``
+        such that a term of weight 1 has the logarithm of the first of them as its rank.
+        """
+        mixed = (places ^ places >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(32)
+        first = _exponential(places >> np.uint64(12), 52)
+        c = first + _exponential(mixed >> np.uint64(32), 32)
+        z = np.log(c / first)
+        r = z + _exponential(mixed & np.uint64(0xFFFFFFFF), 32)
+        beta = 1 - z / r
+        steps = np.floor(log_weights / r + beta)
+        return np.log(c) - r * (steps - beta + 1), steps
 
     def sample(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One 64-bit number for each sample, from distinct terms in ascending order."""
         every = np.arange(len(self.factors))
-        best = np.full(len(every), np.inf), np.zeros(len(every), np.int64), np.zeros(len(every), np.int64)
-        short = (terms >> np.uint64(32)).astype(np.uint32)
-        for weight in [1, *np.unique(weights[weights > 1]).tolist()]:
-            same = np.flatnonzero(weights == weight)
-            for part in np.split(same, range(TERMS_AT_ONCE, len(same), TERMS_AT_ONCE)) if len(same) else []:
-                places = short[part] * self.factors + self.shifts
-                if weight == 1:
-                    chosen = places.argmin(axis=1)
-                    at = places[every, chosen] >> np.uint32(16)
-                    ranks = self.ranks(1)[at]
-                else:
-                    all_ranks = self.ranks(weight)[places >> np.uint32(16)]
-                    chosen = all_ranks.argmin(axis=1)
-                    at, ranks = places[every, chosen] >> np.uint32(16), all_ranks[every, chosen]
-                best = tuple(np.where(ranks < best[0], new, old) for new, old in zip((ranks, part[chosen], at), best))
-        steps = self.steps(weights[best[1]], best[2]).astype(np.int64).astype(np.uint64)
-        return (terms[best[1]] ^ steps * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+        place, single = np.full(len(every), np.iinfo(np.uint64).max), np.full(len(every), -1)
+        for part in _parts(np.flatnonzero(weights == 1)):
+            places = terms[part] * self.factors + self.shifts
+            chosen = places.argmin(axis=1)
+            lowest = places[every, chosen]
+            single = np.where((lowest < place) | (single < 0), part[chosen], single)
+            place = np.minimum(place, lowest)
+        ranks = np.where(single < 0, np.inf, np.log(_exponential(place >> np.uint64(12), 52)))
+        best, steps = single, np.zeros(len(every))
+        for part in _parts(np.flatnonzero(weights > 1)):
+            found, quantised = self._ranks(terms[part] * self.factors + self.shifts, np.log(weights[part]))
+            chosen = found.argmin(axis=1)
+            lower = found[every, chosen] < ranks
+            best, steps = np.where(lower, part[chosen], best), np.where(lower, quantised[every, chosen], steps)
+            ranks = np.where(lower, found[every, chosen], ranks)
+        steps = steps.astype(np.int64).astype(np.uint64)
+        return (terms[best] ^ steps * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _exponential(bits: np.ndarray, width: int) -> np.ndarray:
+    """Exponentially distributed numbers, in ascending order of the uniform ones of ``width`` bits."""
+    return -np.log1p(-(bits + 0.5) * 0.5 ** width)
+
+
+def _parts(terms: np.ndarray) -> Iterator[np.ndarray]:
+    return (terms[i:i + TERMS_AT_ONCE] for i in range(0, len(terms), TERMS_AT_ONCE))
 
 
 class ShingleHasher:

@@ -35,3 +35,15 @@ def test_fingerprints_of_texts(spark):
     assert abs(got[2] - 1 / 3) < 0.15 and got[3] < 0.05 and got[5] < 0.05
     assert docs.limit(0).select(fingerprint(spark, docs.a)).count() == 0
     assert prints.select(likeness(spark, F.col("a"), F.lit(None).cast("string"))).first()[0] is None
+
+
+def test_long_texts_that_share_repeated_terms():
+    rng = np.random.default_rng(3)
+    shared, *own = (np.unique(rng.integers(0, 1 << 64, n, np.uint64)) for n in (5000, 600_000, 600_000))
+    sampler, drawn = Sampler(1024), []
+    for terms in own:
+        both = np.concatenate([terms, shared])
+        weights = np.repeat([1, 30], [len(terms), len(shared)])
+        order = np.argsort(both)
+        drawn.append(sampler.sample(both[order], weights[order]))
+    assert abs((drawn[0] == drawn[1]).mean() - 150_000 / 1_350_000) < 0.035
