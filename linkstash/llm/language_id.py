@@ -8,6 +8,7 @@ sample of them (``sample_rows``), and whole texts are used everywhere.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -89,14 +90,15 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def _sample(labelled: DataFrame, labels: dict[str, int], rows: int) -> DataFrame:
-    """About ``rows`` texts, as many of each language where there are enough, chosen by hash."""
-    each = max(1, rows // len(labels))
-    # Twice the share that is needed passes first, so that few texts are ranked.
-    share = F.create_map(*[F.lit(x) for k, n in labels.items() for x in (k, min(1.0, 2.0 * each / n))])
-    draw = labelled.withColumn("draw", F.xxhash64("text", F.lit("sample")))
-    some = draw.filter(F.pmod("draw", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    ranked = some.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+def _sample(labelled: DataFrame, texts: dict[str, int], rows: int) -> DataFrame:
+    """About ``rows`` distinct texts, as many of each language where there are enough, chosen by
+    their hash ``draw``. ``texts`` counts the distinct texts of each language."""
+    each = max(1, rows // len(texts))
+    # More than twice the share that is needed passes first, so that few texts are ranked.
+    share = F.create_map(*[F.lit(x) for k, n in texts.items() for x in (k, min(1.0, (2.0 * each + 20) / n))])
+    some = labelled.filter(F.pmod("draw", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    distinct = some.groupBy("lang", "draw").agg(F.first("text").alias("text"))
+    ranked = distinct.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     return ranked.filter(F.col("place") <= each).select("lang", "text", "draw")
 
 
@@ -156,23 +158,28 @@ def temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Learn from ``(text, lang)``; rows without a language or without letters teach nothing.
 
-    Document frequencies cover all rows. The weights are fitted on about ``sample_rows`` texts,
-    one in five of which sets the temperature instead. Without any labelled row the model
+    Document frequencies cover all rows. The weights are fitted on about ``sample_rows`` distinct
+    texts; every fifth one of a language sets the temperature instead. Without any labelled row the model
     knows no language.
     """
     ship_package(labelled.sparkSession)
-    labelled = labelled.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
-    labels = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    rows = _vectors(_sample(labelled, labels, sample_rows)) if labels else []
+    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select(
+        "text", "lang", F.xxhash64("text", F.lit("sample")).alias("draw"))
+    copies = labelled.groupBy("lang", "draw").agg(F.count("*").alias("copies"))
+    sizes = copies.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("copies")).collect()
+    rows = _vectors(_sample(labelled, {r.lang: r.texts for r in sizes}, sample_rows)) if sizes else []
     languages = sorted({r[0] for r in rows})
     if not languages:
         return Model([], np.zeros((1, 0), np.float32), np.zeros(0))
-    inverse = np.log((1 + sum(labels.values())) / (1 + _document_frequencies(labelled))) + 1
+    inverse = np.log((1 + sum(r.copies for r in sizes)) / (1 + _document_frequencies(labelled))) + 1
     place = {name: i for i, name in enumerate(languages)}
     vectors = [(place[name], np.append(f, FEATURES), np.append(c * (TEXT_WEIGHT / c.sum()) * inverse[f], 1.0))
                for name, f, c in rows]
-    weights = train_ftrl([v for i, v in enumerate(vectors) if i % 5], FEATURES + 1, len(languages))
-    held = vectors[::5]
+    seen, taught, held = Counter(), [], []
+    for vector in vectors:
+        seen[vector[0]] += 1
+        (taught if seen[vector[0]] % 5 else held).append(vector)
+    weights = train_ftrl(taught, FEATURES + 1, len(languages))
     heat = temperature(np.array([v @ weights[f] for _, f, v in held]), np.array([c for c, _, _ in held]))
     return Model(languages, (weights[:-1] * inverse[:, None] / heat).astype(np.float32), weights[-1] / heat)
 
