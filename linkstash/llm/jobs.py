@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstash.llm import (chat_format, decontaminate, fingerprints, language_id, line_dedup, mixing, secret_scan, simhash,
-                           token_files)
+from linkstash.llm import (chat_format, decontaminate, fingerprints, language_id, line_dedup, mixing, secret_scan, sharding,
+                           simhash, token_files, whitening)
 from linkstash.session import cut_lineage, scratch_path, ship_package
 from linkstash.sources.tables import read_table
 
@@ -156,3 +156,24 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     both = docs.withColumns({"fingerprint": fingerprints.fingerprint(spark, docs["text"]),
                              "edited_fingerprint": fingerprints.fingerprint(spark, docs["edited"])}).drop("text", "edited")
     return both.withColumn("near_edited", fingerprints.likeness(spark, both["fingerprint"], both["edited_fingerprint"]))
+
+
+def sharded_documents(spark: SparkSession, store_dir: str, shards: int = 8) -> DataFrame:
+    """Every document's shard and slot; shards have near equal bytes and similar documents."""
+    docs = read_table(spark, store_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    rows = cut_lineage(docs.select("doc_id", "source", "lang", "n_chars", size.alias("size"),
+                                   F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32")), "sizes")
+    total = rows.agg(F.sum("size")).first()[0] or 1
+    found = sharding.shard_by_size(rows, -(-total // shards), ["source", "lang", "n_chars"])
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every embedding along the four largest components, one row each."""
+    found = whitening.whiten(read_table(spark, store_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    return found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained",
+        "identity_error")
