@@ -59,6 +59,9 @@ LAYOUTS = (
     _pair("instruction", "output"), _pair("prompt", "completion"), _pair("prompt", "response"), _pair("question", "answer"),
 )
 
+#: The JSON parser refuses longer strings than 20 million characters unless told otherwise.
+LONG_STRINGS = {"maxStringLen": str(2 ** 31 - 1)}
+
 #: The types of single values in the schema of a variant; a field path is the same whatever it holds.
 VALUE_TYPE = r"(?<=: |<|^)(?:[A-Z_]+(?:\([0-9, ]+\))?)(?=[,>]|$)"
 
@@ -73,7 +76,8 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: tup
 
     A null role or text becomes an empty one. A record that is null, no JSON or of an unknown
     shape, or that has no turns, gives one row with a null position; its ``layout`` is null unless
-    the shape is known. Columns of the added names are replaced.
+    the shape is known. So does a record of more than 128 MiB, the most that a variant holds.
+    Columns of the added names are replaced.
     """
     examples = [{"name": x.name, "example": e} for x in layouts for e in x.examples]
     known = literal_table(records.sparkSession, examples, "name string, example string")
@@ -81,7 +85,7 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: tup
     added = ("layout", "position", "role", "text")
     others = [records[c] for c in records.columns if c not in (*added, record_col)]
     parsed = records.select(F.struct(F.lit(0).alias("_"), *others).alias("other"),
-                            F.try_parse_json(records[record_col]).alias("record"))
+                            F.from_json(records[record_col], "variant", LONG_STRINGS).alias("record"))
     parsed = parsed.withColumn("print", layout_fingerprint(F.col("record")))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for layout in layouts:

@@ -106,10 +106,13 @@ def chat_digests(records: DataFrame) -> DataFrame:
     """Format chats given as ``(conv_id, turn, record)``, write them and read them back.
 
     Returns hashes and lengths per chat. A chat's turns are hashed one after the other in a
-    sorted stream, so that a chat of any length needs little memory.
+    sorted stream, so that a chat of any length needs little memory. Turns of one chat and number
+    follow each other by role and text. A record that can't be read ends the job with an error.
     """
     spark = records.sparkSession
-    turns = chat_format.canonical_turns(records).filter("position IS NOT NULL")
+    unread = F.raise_error(F.format_string("chat %s has a record that can't be read", F.col("conv_id")))
+    turns = chat_format.canonical_turns(records).filter(
+        F.when(F.col("layout").isNull(), unread.cast("boolean")).otherwise(F.col("position").isNotNull()))
     written = cut_lineage(chat_format.format_turns(turns), "chats")
     read = chat_format.read_turns(written).select("conv_id", "turn", "position", "role", "text", "loss_text",
                                                   F.length("formatted").alias("chars"))

@@ -1,6 +1,7 @@
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkstash.llm import jobs
@@ -56,3 +57,15 @@ def test_digests_of_whole_chats(spark):
         loss = "".join(x for r, x in turns if r == "assistant")
         assert row[1:5] == (len(turns), sha("".join(f"{r}\n{x}\n" for r, x in turns)), len(loss), sha(loss))
         assert row.formatted_chars > sum(len(x) for _, x in turns)
+
+
+def test_long_turns_are_whole_and_unreadable_records_are_errors(spark):
+    text = F.repeat(F.lit("ab"), 15_000_000)
+    record = F.to_json(F.struct(F.lit("assistant").alias("role"), text.alias("text")))
+    row = jobs.chat_digests(spark.range(1).select(F.col("id").alias("conv_id"), F.col("id").alias("turn"),
+                                                  record.alias("record"))).first()
+    assert (row.n_turns, row.loss_chars) == (1, 30_000_000)
+    assert row.loss_sha256 == hashlib.sha256(b"ab" * 15_000_000).hexdigest()
+    broken = spark.createDataFrame([(3, 0, "{no json")], "conv_id long, turn long, record string")
+    with pytest.raises(Exception, match="chat 3 has a record"):
+        jobs.chat_digests(broken).collect()
