@@ -43,7 +43,7 @@ def read_file(body):
         return None, "malformed"
     for obj in doc:
         times = [v for k, v in obj if k.lower() == "time"]
-        if times and times[-1] is not None and (not isinstance(times[-1], str) or rfc3339(times[-1]) is None):
+        if any(t is not None and (not isinstance(t, str) or rfc3339(t) is None) for t in times):
             return None, "bad_time"
     return doc, None
 
