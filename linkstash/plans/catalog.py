@@ -29,6 +29,7 @@ JOBS = {
     "highlight_all_matches": search_jobs.highlight_all_matches,
     "highlight_phrase_matches": search_jobs.highlight_phrase_matches,
     "search_pages": search_jobs.search_pages,
+    "indexed_search_pages": search_jobs.indexed_search_pages,
     "list_pages": search_jobs.list_pages,
     "page_info": search_jobs.page_info,
     "conditional_list_pages": search_jobs.conditional_list_pages,

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstash.functions.params import PAGE_SIZE
-from linkstash.operators import paging, search
-from linkstash.operators.postings import build_postings, write_postings
+from linkstash.operators import page_index, paging, search
+from linkstash.operators.postings import build_postings, refresh_postings, write_postings
 from linkstash.session import cut_lineage, scratch_path
-from linkstash.sources.tables import read_table, table_path, written_at
+from linkstash.sources.tables import bucket_of, read_buckets, read_table, table_path, write_buckets, written_at
 
 
 def _load(spark: SparkSession, base_dir: str):
@@ -29,12 +29,35 @@ def postings_of(spark: SparkSession, base_dir: str, bookmarks: DataFrame) -> Dat
 
     Postings older than the stored bookmarks may miss some, so they are built anew.
     """
-    stored = written_at(spark, base_dir, "postings")
-    if stored is not None and stored >= (written_at(spark, base_dir, "bookmarks") or 0):
+    if _has_postings(spark, base_dir):
         return read_table(spark, base_dir, "postings")
     return build_postings(bookmarks)
 
 
+def _has_postings(spark: SparkSession, base_dir: str) -> bool:
+    stored = written_at(spark, base_dir, "postings")
+    return stored is not None and stored >= (written_at(spark, base_dir, "bookmarks") or 0)
+
+
+def write_next_postings(spark: SparkSession, base_dir: str, out_dir: str, bookmarks: DataFrame, changed: DataFrame,
+                        removed_ids: DataFrame) -> None:
+    """Write the postings of the store under ``out_dir``, whose ``bookmarks`` came from ``base_dir``.
+
+    ``changed`` holds the bookmarks that are new or other than before and ``removed_ids`` those
+    gone. If the old store has its postings in buckets, only buckets with such a bookmark are read
+    and written, and the new table refers to the old folders of the others.
+    """
+    order = ["term", "user_id", "id", "field", "pos"]
+    if _has_postings(spark, base_dir):
+        touched = cut_lineage(changed.select("id").unionByName(removed_ids.select("id")).distinct(), "touched")
+        buckets = [r[0] for r in touched.select(bucket_of("id")).distinct().collect()]  # at most BUCKETS
+        old = read_buckets(spark, base_dir, "postings", buckets)
+        if old is not None:
+            write_buckets(refresh_postings(old, changed, touched), out_dir, "postings", "id", order, base_dir, buckets)
+            return
+    write_buckets(build_postings(bookmarks), out_dir, "postings", "id", order)
+
+
 def rebuild_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings of every bookmark, one row per token occurrence, written sorted by term."""
     path = table_path(scratch_path(spark, "postings"), "postings")
@@ -145,6 +168,42 @@ def _search_pages(postings: DataFrame, bookmarks: DataFrame, requests: DataFrame
     return parsed, terms, rows, states
 
 
+def write_page_index(spark: SparkSession, base_dir: str, out_dir: str,
+                     block_rows: int = page_index.BLOCK_ROWS) -> None:
+    """Write the store's index for search pages: the tables ``order_blocks`` and ``term_blocks``."""
+    bookmarks = read_table(spark, base_dir, "bookmarks")
+    order, terms = page_index.index_blocks(bookmarks, postings_of(spark, base_dir, bookmarks), block_rows)
+    order.write.parquet(table_path(out_dir, "order_blocks"))
+    # Sorted by user and term, so that a search skips the row groups of others.
+    (terms.repartitionByRange("user_id", "term", "block").sortWithinPartitions("user_id", "term", "block")
+     .write.parquet(table_path(out_dir, "term_blocks")))
+
+
+def indexed_search_pages(spark: SparkSession, base_dir: str, index_dir: str | None = None,
+                         n: int = PAGE_SIZE) -> DataFrame:
+    """The pages of ``search_pages``, found in the index of ``write_page_index`` under ``index_dir``.
+
+    Only as many matches are looked up as the pages show. Without a folder the index is written first.
+    """
+    bookmarks, requests = _load(spark, base_dir)
+    if index_dir is None:
+        index_dir = scratch_path(spark, "page-index")
+        write_page_index(spark, base_dir, index_dir)
+    terms = search.request_terms(requests)
+    parsed = paging.parse_requests(requests).join(terms.select("request_id", "terms"), "request_id")
+    matches = page_index.first_matches(parsed.select("request_id", "user_id", "dir", "off", "terms"), bookmarks,
+                                       read_table(spark, index_dir, "order_blocks"),
+                                       read_table(spark, index_dir, "term_blocks"), n)
+    rows, _ = paging.search_page_rows(parsed, matches, bookmarks, n)
+    return _marked_pages(rows, bookmarks, terms)
+
+
+def _marked_pages(rows: DataFrame, bookmarks: DataFrame, terms: DataFrame) -> DataFrame:
+    lit = search.highlight_matches(rows, bookmarks, terms)
+    return lit.select("request_id", "rank", "id", F.col("url_text").alias("url"),
+                      "title_html", "description_html", "tags_html", "created")
+
+
 def _plain_requests(requests: DataFrame) -> DataFrame:
     terms = search.request_terms(requests)
     return requests.join(terms.select("request_id"), "request_id", "left_anti")
@@ -155,9 +214,7 @@ def search_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> Data
     bookmarks, requests = _load(spark, base_dir)
     postings = postings_of(spark, base_dir, bookmarks)
     _, terms, rows, _ = _search_pages(postings, bookmarks, requests, n)
-    lit = search.highlight_matches(rows, bookmarks, terms)
-    return lit.select("request_id", "rank", "id", F.col("url_text").alias("url"),
-                      "title_html", "description_html", "tags_html", "created")
+    return _marked_pages(rows, bookmarks, terms)
 
 
 def list_pages(spark: SparkSession, base_dir: str, n: int = PAGE_SIZE) -> DataFrame:

@@ -11,7 +11,7 @@ from linkstash.operators.postings import build_postings, write_postings
 from linkstash.plans import edit_jobs, import_jobs, search_jobs
 from linkstash.session import scratch_path
 from linkstash.sources.exports import rfc3339_seconds
-from linkstash.sources.tables import read_table, table_path
+from linkstash.sources.tables import BUCKETS, read_table, table_path
 
 
 def test_search_finds_what_was_just_imported(spark, sf001):
@@ -37,6 +37,24 @@ def test_edited_store_can_be_read(spark, sf001):
     assert read_table(spark, out, "bookmarks").count() > 0 and read_table(spark, out, "users").count() > 0
 
 
+def test_few_edits_write_few_postings(spark, sf001):
+    first, second, third = (scratch_path(spark, "store") for _ in range(3))
+    edits = read_table(spark, sf001, "edits")
+    for store, log in ((first, edits.limit(0)), (second, edits.filter("seq <= 5")), (third, edits.filter("seq BETWEEN 6 AND 9"))):
+        log.write.parquet(table_path(store + "-log", "edits"))
+        read_table(spark, sf001, "read_later").write.parquet(table_path(store + "-log", "read_later"))
+    edit_jobs.run_edit_log(spark, sf001, first, first + "-log")
+    edit_jobs.run_edit_log(spark, first, second, second + "-log")
+    edit_jobs.run_edit_log(spark, second, third, third + "-log")
+    for store in (first, second, third):
+        built = build_postings(read_table(spark, store, "bookmarks"))
+        stored = read_table(spark, store, "postings")
+        assert stored.count() == built.count() and stored.exceptAll(built.select(stored.columns)).isEmpty()
+    written = {store: spark.read.parquet(table_path(store, "postings")).select("bucket").distinct().count()
+               for store in (first, second, third)}
+    assert written[first] == BUCKETS and 0 < written[second] <= 5 and 0 < written[third] <= 4
+
+
 def test_trailing_line_feeds_are_not_numbers_or_times(spark):
     raw = spark.createDataFrame([("0\n",), ("12\n",), ("2025-01-02T00:00:00Z\n",)], "raw string")
     rows = raw.select(parse_direction(F.col("raw")), parse_offset(F.col("raw"), F.lit(1)), rfc3339_seconds(F.col("raw"))).collect()
