@@ -10,6 +10,9 @@ Two independent loops share the state folder:
 Passes run whether or not bookmarks arrived, so retries and expiry keep moving on an idle
 source. Each pass is committed in a ledger with the changes it wrote; a restarted service
 skips committed passes, so no attempt is counted twice.
+
+A pass never reads stored pages. What it needs of a row is kept apart: of finished rows, only that
+they are; of open ones, everything, since they have no page yet.
 """
 
 from __future__ import annotations
@@ -36,12 +39,23 @@ PASS_GONE = T.StructType([T.StructField("id", T.LongType()),
                           T.StructField("pass_index", T.IntegerType())])
 
 
+PASS_OUTPUTS = {"rows": PASS_ROWS, "states": PASS_ROWS, "gone": PASS_GONE}
+PAGE_COLUMNS = ("title", "byline", "content_type")
+
+
+def without_pages(rows: DataFrame) -> DataFrame:
+    """Archive rows whose content, where there is any, is empty and whose page has no other text."""
+    done = F.col("content").isNotNull()
+    return rows.withColumns({"content": F.when(done, ""), **{c: F.when(~done, F.col(c)) for c in PAGE_COLUMNS}})
+
+
 class ArchiveService:
     def __init__(self, spark: SparkSession, store_dir: str, state_dir: str, limit: int = 20):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.arrivals = Ledger(spark, f"{self.root}/arrivals")
         self.passes = Ledger(spark, f"{self.root}/passes")
+        self.stored_state = Ledger(spark, f"{self.root}/stored-state")
         self.base_read_later = read_table(spark, store_dir, "read_later")
         self.web_pages = read_table(spark, store_dir, "web_pages")
         self.limit = limit
@@ -52,24 +66,39 @@ class ArchiveService:
         path = self.arrivals.attempt_dir("bookmarks", batch_id)
         batch.write.parquet(path)
         self.arrivals.commit(batch_id, {"bookmarks": path})
+        self.arrivals.merge({"bookmarks": schemas.BOOKMARKS})
 
     def bookmarks(self) -> DataFrame:
         found = self.arrivals.read_outputs("bookmarks", schemas.BOOKMARKS)
         return found if found is not None else self.spark.createDataFrame([], schemas.BOOKMARKS)
 
     def read_later(self) -> DataFrame:
-        """The current archive: the stored table with every committed pass's changes applied.
+        """The current archive: the stored table with every committed pass's changes applied."""
+        return self._current(self.base_read_later, "rows")
+
+    def queue_state(self) -> DataFrame:
+        """The current archive without its pages: a finished row has an empty content.
+
+        The stored table is read for it only once, when the first pass begins.
+        """
+        if self.stored_state.last() is None:
+            path = self.stored_state.attempt_dir("states", 0)
+            without_pages(self.base_read_later).write.parquet(path)
+            self.stored_state.commit(0, {"states": path})
+        return self._current(self.stored_state.read_outputs("states", schemas.READ_LATER), "states")
+
+    def _current(self, base: DataFrame, kind: str) -> DataFrame:
+        """``base`` with the changes of every pass, its outputs ``kind`` and ``gone``.
 
         Each pass records rows it added or changed and ids it removed; per id the event of
         the latest pass wins (a grouped ``max_by``, so no id's history meets in one task).
         """
-        rows = self.passes.read_partitioned("rows", PASS_ROWS) if self._has("rows") else None
-        if rows is None:
-            return self.base_read_later
+        if self.passes.last() is None:
+            return base
+        rows = self.passes.read_partitioned(kind, PASS_ROWS)
         gone = self.passes.read_partitioned("gone", PASS_GONE)
         cols = [F.col(c) for c in READ_LATER_COLUMNS]
-        events = (self.base_read_later.select(*cols, F.lit(-1).alias("pass_index"),
-                                              F.lit(False).alias("removed"))
+        events = (base.select(*cols, F.lit(-1).alias("pass_index"), F.lit(False).alias("removed"))
                   .unionByName(rows.select(*cols, "pass_index", F.lit(False).alias("removed")))
                   .unionByName(gone.select(
                       "id", *[F.lit(None).cast(f.dataType).alias(f.name)
@@ -86,9 +115,6 @@ class ArchiveService:
         self.read_later().write.mode("errorifexists").parquet(path)
         return path
 
-    def _has(self, kind: str) -> bool:
-        return any(kind in e["outputs"] for e in self.passes.entries())
-
     def run_pass(self, index: int, as_of: int) -> None:
         """Run pass ``index`` at ``as_of`` unless it is already committed.
 
@@ -100,7 +126,7 @@ class ArchiveService:
         spark = self.spark
         workdir = self.passes.attempt_dir("pass", index)
         cutoff = month_cutoff_value(as_of)
-        bookmarks, current = self.bookmarks(), cut_lineage(self.read_later(), "archive-view")
+        bookmarks, current = self.bookmarks(), cut_lineage(self.queue_state(), "archive-queue")
         candidates = archive.find_candidates(bookmarks, current, cutoff)
         new_rows = archive.new_archive_rows(candidates, archive.max_id(current))
         everything = current.unionByName(new_rows)
@@ -113,11 +139,13 @@ class ArchiveService:
         changed = (new_rows.join(queue.select("id"), "id", "left_anti")
                    .unionByName(recorded).select(*READ_LATER_COLUMNS))
         tag = F.lit(index).alias("pass_index")
-        outputs = {"rows": self.passes.attempt_dir("rows", index),
-                   "gone": self.passes.attempt_dir("gone", index), "as_of": as_of}
+        outputs = {kind: self.passes.attempt_dir(kind, index) for kind in PASS_OUTPUTS} | {"as_of": as_of}
         changed.select(*READ_LATER_COLUMNS, tag).write.parquet(outputs["rows"])
+        written = spark.read.schema(PASS_ROWS).parquet(outputs["rows"])
+        without_pages(written).write.parquet(outputs["states"])
         removed.select("id", tag).write.parquet(outputs["gone"])
         self.passes.commit(index, outputs)
+        self.passes.merge(PASS_OUTPUTS)
 
     def start_arrivals(self, source_dir: str, file_glob: str = "*.parquet",
                        available_now: bool = True):
@@ -140,7 +168,8 @@ class ArchiveService:
                     interval: int = PASS_INTERVAL_SECONDS, clock=time.time, sleep=time.sleep):
         """Live run: arrivals stream continuously; a pass runs every ``interval`` seconds."""
         query = self.start_arrivals(source_dir, file_glob, available_now=False)
-        index = len(self.passes.entries())
+        last = self.passes.last()
+        index = last["batch_id"] + 1 if last else 0
         while query.isActive:
             sleep(interval)
             self.run_pass(index, int(clock()))

@@ -87,6 +87,8 @@ def test_archive_service_restart_does_not_count_twice(spark, sf001, tmp_path):
     again = ArchiveService(spark, sf001, state)
     again.run_schedule(landing, times[:2])
     assert len(again.passes.entries()) == 2
+    again.base_read_later = None  # later passes don't read the stored pages
+    again.run_pass(2, times[2])
     final = ArchiveService(spark, sf001, state).run_schedule(landing, times)
     fresh = ArchiveService(spark, sf001, str(tmp_path / "other")).run_schedule(landing, times)
     cols = ["id", "retrieval_attempt_count", "retrieval_status", "retrieval_time"]
