@@ -14,6 +14,8 @@ Fetch results must be written once before any reuse (a recomputed stage would fe
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +27,37 @@ FETCH_SCHEMA = ("id long, url string, attempt int, ok boolean, http_status int,
                 "content_type string, body binary, body_bytes long, error string")
 HOST_SALT = 4
 TIMEOUT_SECONDS = 20
+READ_BYTES = 65536
+
+
+def read_body(response, deadline: float, max_bytes: int, clock=time.monotonic) -> bytes:
+    """Up to ``max_bytes`` of a response as they come in; an error once ``deadline`` is past."""
+    parts, left = [], max_bytes
+    while left > 0 and (part := response.read1(min(left, READ_BYTES))):
+        parts.append(part)
+        left -= len(part)
+        if clock() > deadline:
+            raise TimeoutError("the answer takes too long")
+    return b"".join(parts)
 
 
 def urllib_transport(url: str, timeout: float, max_bytes: int):
-    """GET ``url``: ``(status, content_type, body, total_bytes)``; raises on transport errors."""
+    """GET ``url``: ``(status, content_type, body, total_bytes)``; raises on transport errors.
+
+    ``timeout`` limits the whole request, so that a server that sends a byte now and then can't
+    hold a task.
+    """
     import urllib.error
     import urllib.request
 
+    deadline = time.monotonic() + timeout
     request = urllib.request.Request(url, headers={"User-Agent": "linkstash-archiver"})
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as err:  # an error status still carries a page
         response = err
     with response:
-        body = response.read(max_bytes + 1)
+        body = read_body(response, deadline, max_bytes + 1)
         length = response.headers.get("Content-Length")
         total = int(length) if length and length.isdigit() else len(body)
         return response.status, response.headers.get("Content-Type", ""), body, total

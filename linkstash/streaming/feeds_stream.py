@@ -74,11 +74,8 @@ class FeedPublisher:
                                      self.base_url, self.as_of)
         outputs["documents"] = ledger.attempt_dir("documents", batch_id)
         feeds.write_documents(lines, outputs["documents"])
-        counts = items.groupBy("feed_id").agg(F.count("*").alias("items"))
-        fresh = (owners.select("feed_id", F.col("id").alias("user_id"))
-                 .join(counts, "feed_id", "left").fillna(0, subset=["items"])
-                 .withColumn("path", F.concat(F.lit(outputs["documents"] + "/feed_id="),
-                                              F.col("feed_id")))
+        written = feeds.written_documents(spark, outputs["documents"]).select("feed_id", "items", "path")
+        fresh = (owners.select("feed_id", F.col("id").alias("user_id")).join(written, "feed_id")
                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
         index = self.index().join(fresh.select("feed_id"), "feed_id", "left_anti").unionByName(fresh)
         outputs["index"] = ledger.attempt_dir("index", batch_id)

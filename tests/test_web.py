@@ -1,6 +1,22 @@
 """The live fetcher, driven by a made-up in-process transport (no network, no server)."""
 
-from linkstash.sources.web import fetch_live
+import io
+
+import pytest
+
+from linkstash.sources.web import fetch_live, read_body
+
+
+def test_the_whole_answer_has_a_time_limit():
+    class Slow(io.BytesIO):
+        """A made-up answer that sends one byte at a time."""
+
+        def read1(self, size=-1):
+            return super().read1(1)
+
+    assert read_body(Slow(b"abcdef"), 9, 4, clock=iter(range(99)).__next__) == b"abcd"
+    with pytest.raises(TimeoutError):
+        read_body(Slow(b"x" * 50), 9, 100, clock=iter(range(99)).__next__)
 
 
 def test_fetch_live_with_a_fake_transport(spark):
