@@ -4,6 +4,9 @@ A sparse multinomial logistic regression over TF-IDF weighted bigrams and trigra
 trained with follow-the-regularised-leader and an elastic net, then calibrated with one
 temperature. Document frequencies come from all labelled texts, the weights from a bounded
 sample of them (``sample_rows``), and whole texts are used everywhere.
+
+The regression always names one of its languages. Whether a text is in any of them at all shows
+by how rare its n-grams are: on average little rarer than in labelled texts of that language.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ FEATURES = 1 << HASH_BITS
 TEXT_WEIGHT = 20.0
 UNKNOWN = "und"
 SAMPLE_ROWS = 6000
+#: A text may be this many times further from its language's usual rarity than nearly all
+#: (``USUAL_SHARE``) of the labelled ones, and a short one further by the slack over the root of its length.
+RARITY_MARGIN, USUAL_SHARE, SHORT_TEXT_SLACK = 2.0, 0.995, 4.0
 
 
 @lru_cache(maxsize=1)
@@ -55,20 +61,30 @@ def ngrams(text: str) -> np.ndarray:
 @dataclass
 class Model:
     """``weights[f]`` are the contributions of n-gram ``f`` to each language's logit, with its
-    inverse document frequency and the temperature worked in."""
+    inverse document frequency ``rarity[f]`` and the temperature worked in. ``rarest`` is the mean
+    rarity up to which a long text may be in each language."""
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    rarity: np.ndarray | None = None
+    rarest: np.ndarray | None = None
+
+    def predict(self, text: str, reject: bool = False) -> tuple[str, float]:
+        """The likeliest language and its probability; ``und`` and 0 for a text without letters.
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
+        With ``reject``, also for a text whose n-grams are too rare for that language.
+        """
         grams = ngrams(text)
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
         logits = self.weights[grams].sum(axis=0, dtype=np.float64) * (TEXT_WEIGHT / len(grams)) + self.bias
         odds = np.exp(logits - logits.max())
-        return self.languages[int(odds.argmax())], float(odds.max() / odds.sum())
+        best = int(odds.argmax())
+        # The mean over few n-grams varies more.
+        if reject and self.rarity[grams].mean() > self.rarest[best] + SHORT_TEXT_SLACK / len(grams) ** 0.5:
+            return UNKNOWN, 0.0
+        return self.languages[best], float(odds.max() / odds.sum())
 
 
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
@@ -175,22 +191,29 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     place = {name: i for i, name in enumerate(languages)}
     vectors = [(place[name], np.append(f, FEATURES), np.append(c * (TEXT_WEIGHT / c.sum()) * inverse[f], 1.0))
                for name, f, c in rows]
+    means = [np.array([c @ inverse[f] / c.sum() for lang, f, c in rows if lang == name]) for name in languages]
+    usual = np.array([np.median(m) for m in means])
+    spread = np.quantile(np.concatenate([m - u for m, u in zip(means, usual)]), USUAL_SHARE)
     seen, taught, held = Counter(), [], []
     for vector in vectors:
         seen[vector[0]] += 1
         (taught if seen[vector[0]] % 5 else held).append(vector)
     weights = train_ftrl(taught, FEATURES + 1, len(languages))
     heat = temperature(np.array([v @ weights[f] for _, f, v in held]), np.array([c for c, _, _ in held]))
-    return Model(languages, (weights[:-1] * inverse[:, None] / heat).astype(np.float32), weights[-1] / heat)
+    return Model(languages, (weights[:-1] * inverse[:, None] / heat).astype(np.float32), weights[-1] / heat,
+                 inverse.astype(np.float32), usual + RARITY_MARGIN * spread)
 
 
-def language_of(spark: SparkSession, text: Column, model: Model) -> Column:
-    """A struct ``(lang, score)`` for each text of the column, whole; null texts are ``und``."""
+def language_of(spark: SparkSession, text: Column, model: Model, reject: bool = False) -> Column:
+    """A struct ``(lang, score)`` for each text of the column, whole; null texts are ``und``.
+
+    With ``reject``, so are texts in a language that the model doesn't know.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            found = [shared.value.predict(t) for t in strings(column)]
+            found = [shared.value.predict(t, reject) for t in strings(column)]
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 

@@ -64,14 +64,16 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], seed: int = 0
     # One row per named source, so its size is bounded by the weights given.
     table = literal_table(docs.sparkSession, rows, "source string, draws int, steps array<double>")
     columns = [docs[c] for c in docs.columns if c not in (copy_col, place_col)]
-    key = F.xxhash64(docs[id_col], docs[text_col], F.lit(seed))
+    # The documents travel as one column, so that theirs may have any names.
+    packed = docs.select(F.struct(*columns).alias("doc"), docs[source_col].cast("string").alias("of"),
+                         F.xxhash64(docs[id_col], docs[text_col], F.lit(seed)).alias("key"))
 
     def drawn(total: Column, draw: Column) -> Column:
-        return total + F.size(F.filter("steps", lambda step: step <= _uniform(key, draw)))
+        return total + F.size(F.filter("steps", lambda step: step <= _uniform(F.col("key"), draw)))
 
-    copies = F.aggregate(F.sequence(F.lit(1), table["draws"]), F.lit(0), drawn)
-    drawn_docs = docs.join(F.broadcast(table), docs[source_col].cast("string").eqNullSafe(table["source"]))
-    numbered = drawn_docs.select(F.struct(*columns).alias("doc"), key.alias("key"), copies.alias("copies"))
+    copies = F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), drawn)
+    drawn_docs = packed.join(F.broadcast(table), packed["of"].eqNullSafe(table["source"]))
+    numbered = drawn_docs.select("doc", "key", copies.alias("copies"))
     repeated = numbered.filter("copies > 0").select("doc", "key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     placed = repeated.withColumn("place", F.xxhash64("key", "copy", F.lit("place")))
     shuffled = placed.repartition("place").sortWithinPartitions("place")

@@ -216,6 +216,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, distance: int =
     keep = (found.filter(F.col(id_col).eqNullSafe(F.col("component_id")))
             .groupBy("root").agg(F.min("text_key").alias("kept_text"), F.min(id_col).alias("kept_id"))
             .select(F.xxhash64("kept_id").alias("kept_id"), "kept_text"))
-    keyed = docs.withColumns({"_id_key": F.xxhash64(id_col), "_text_key": F.xxhash64(text_col)})
-    kept = keyed.join(keep, (keyed["_id_key"] == keep["kept_id"]) & (keyed["_text_key"] == keep["kept_text"]))
-    return kept.dropDuplicates(["_id_key", "_text_key"]).select(*[keyed[c] for c in docs.columns])
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.xxhash64(id_col).alias("kept_id"),
+                        F.xxhash64(text_col).alias("kept_text"))
+    return keyed.join(keep, ["kept_id", "kept_text"]).dropDuplicates(["kept_id", "kept_text"]).select("doc.*")

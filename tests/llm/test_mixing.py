@@ -42,9 +42,10 @@ def test_shares_follow_the_weights(spark):
 def test_large_rates_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "s"), (None, "", "s"), (2, "many words", "t")],
                                  "doc_id long, text string, source string")
+    docs = docs.withColumns({name: F.lit("clash") for name in ("steps", "draws", "key", "copies", "of", "doc")})
     mixed = mix_sources(docs.union(docs.limit(0)), {"s": 1e-9, "t": 1.0})
     assert mixed.columns == docs.columns
-    many = docs.union(spark.range(2000).selectExpr("id", "'long text of the other source'", "'u'"))
+    many = docs.union(spark.range(2000).selectExpr("id", "'long text of the other source'", "'u'", *["'clash'"] * 6))
     copies = mix_sources(many, {"s": 0.0, "t": 1.0, "u": 1.0}).filter("source = 't'").count()
     assert 2000 < copies < 4000
     assert mix_sources(docs.limit(0), {"s": 1.0}).count() == 0

@@ -72,7 +72,9 @@ def test_groups_match_brute_force(spark):
              for g in groups}
     assert got == sorted({(i or -1, p, least[g]) for (i, _), p, g in zip(rows, prints, groups)}, key=str)
 
+    docs = docs.withColumns({"kept_id": F.lit("clash"), "doc": F.lit("clash")})
     kept = keep_one_per_group(docs)
+    assert {(r.kept_id, r.doc) for r in kept.collect()} == {("clash", "clash")}
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(
         (i if i is not None else -1) or -1 for i in least.values())
