@@ -14,14 +14,15 @@ from linkstash.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones show; texts without letters go.
+    """Documents in a language that some documents are labelled with; others go, as do texts
+    without letters.
 
     If no document is labelled, no language is known, and every text with a letter stays.
     """
     model = language_id.fit(docs)
     if not model.languages:
         return docs.filter(docs["text"].rlike(r"\p{L}"))
-    return docs.filter(language_id.language_of(spark, docs["text"], model)["lang"] != language_id.UNKNOWN)
+    return docs.filter(language_id.language_of(spark, docs["text"], model, reject=True)["lang"] != language_id.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
