@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = {
@@ -25,33 +25,36 @@ FOREIGN_KEYS = [
 ]
 
 
-def _report(df: DataFrame, table: str, rule: str, value) -> DataFrame:
-    return (df.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"),
-                      value.cast("string").alias("value"))
-            .groupBy("table", "rule", "value").agg(F.count("*").alias("rows")))
+def _claims(table: str, df: DataFrame) -> DataFrame:
+    """One row ``(table, rule, value, by)`` for each key a row holds, each key it refers to and each
+    NULL it must not have. A reference is filed under the key it needs, with ``by`` its number."""
+    def claim(of: str, rule: str, value: str, by: int | None = None) -> Column:
+        return F.struct(F.lit(of).alias("table"), F.lit(rule).alias("rule"), F.col(value).cast("string").alias("value"),
+                        F.lit(by).cast("int").alias("by"))
+
+    claims = [claim(table, "primary_key", "id")]
+    if table == "bookmarks":
+        claims.append(F.when(F.col("url").isNotNull(), claim(table, "unique_url", "url")))
+    claims += [F.when(F.col(c).isNull(), claim(table, f"not_null:{c}", "id")) for c in NOT_NULL[table]]
+    claims += [F.when(F.col(column).isNotNull(), claim(referenced, "primary_key", column, i))
+               for i, (name, column, referenced) in enumerate(FOREIGN_KEYS) if name == table]
+    return df.select(F.inline(F.filter(F.array(*claims), lambda c: c.isNotNull())))
 
 
 def check_constraints(users: DataFrame, bookmarks: DataFrame, read_later: DataFrame) -> DataFrame:
-    """``(table, rule, value, rows)`` for every violation; clean tables give no rows."""
+    """``(table, rule, value, rows)`` for every violation; clean tables give no rows.
+
+    Keys and the references to them meet in one aggregate, so each table is read once, and rows
+    that share a value are counted before they are shuffled.
+    """
     tables = {"users": users, "bookmarks": bookmarks, "read_later": read_later}
-    parts = []
-    for name, df in tables.items():
-        dup = (df.filter(F.col("id").isNotNull()).groupBy("id").count()
-               .filter(F.col("count") > 1))
-        parts.append(dup.select(F.lit(name).alias("table"), F.lit("primary_key").alias("rule"),
-                                F.col("id").cast("string").alias("value"),
-                                F.col("count").alias("rows")))
-        parts.append(_report(df.filter(F.col("id").isNull()), name, "primary_key",
-                             F.lit(None)))
-        for col in NOT_NULL[name]:
-            parts.append(_report(df.filter(F.col(col).isNull()), name, f"not_null:{col}",
-                                 F.col("id")))
-    urls = (bookmarks.filter(F.col("url").isNotNull()).groupBy("url").count()
-            .filter(F.col("count") > 1))
-    parts.append(urls.select(F.lit("bookmarks").alias("table"), F.lit("unique_url").alias("rule"),
-                             F.col("url").alias("value"), F.col("count").alias("rows")))
-    for name, col, ref in FOREIGN_KEYS:
-        keys = tables[ref].select(F.col("id").alias(col)).filter(F.col(col).isNotNull()).distinct()
-        missing = tables[name].filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(_report(missing, name, f"foreign_key:{col}", F.col(col)))
-    return reduce(DataFrame.unionByName, parts)
+    claims = reduce(DataFrame.unionByName, (_claims(name, df) for name, df in tables.items()))
+    references = [F.count_if(F.col("by") == i).alias(f"by_{i}") for i in range(len(FOREIGN_KEYS))]
+    met = claims.groupBy("table", "rule", "value").agg(F.count_if(F.col("by").isNull()).alias("held"), *references)
+    found = [F.when((F.col("held") > 1) | F.col("value").isNull() | F.col("rule").startswith("not_null"),
+                    F.struct("table", "rule", "value", F.col("held").alias("rows")))]
+    found += [F.when((F.col("held") == 0) & (F.col(f"by_{i}") > 0),
+                     F.struct(F.lit(name).alias("table"), F.lit(f"foreign_key:{column}").alias("rule"), "value",
+                              F.col(f"by_{i}").alias("rows")))
+              for i, (name, column, _) in enumerate(FOREIGN_KEYS)]
+    return met.select(F.inline(F.filter(F.array(*found), lambda v: v.isNotNull())))

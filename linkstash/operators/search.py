@@ -119,29 +119,36 @@ def match_phrase_prefix(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
              .filter(F.col("k") < F.col("n") - 1))
     last = req_terms.select("request_id", "user_id", size.alias("n"), (size - 1).alias("k"),
                             F.element_at("tokens", -1).alias("prefix"))
-    return _aligned(postings, whole.unionByName(_complete_prefixes(postings, last)))
+    user_terms = postings.select("user_id", "term").distinct()
+    return _aligned(postings, whole.unionByName(_complete_prefixes(user_terms, last)))
 
 
-def _complete_prefixes(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+def _complete_prefixes(user_terms: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` with each ``prefix`` replaced by every ``term`` of the user that begins with it.
 
-    Terms are cut only to the lengths that the user's prefixes have, so the lookup is an
+    ``user_terms`` holds each ``(user_id, term)`` once. Terms are cut only to the lengths that the user's prefixes have, so the lookup is an
     equi-join on a few rows per term.
     """
     lengths = wanted.groupBy("user_id").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    starts = (postings.select("user_id", "term").distinct().join(lengths, "user_id")
+    starts = (user_terms.join(lengths, "user_id")
               .select("user_id", "term", F.explode("lengths").alias("length"))
               .filter(F.col("length") <= F.length("term"))
               .select("user_id", "term", F.substring("term", F.lit(1), F.col("length")).alias("prefix")))
     return wanted.join(starts, ["user_id", "prefix"]).drop("prefix")
 
 
-def match_prefix(postings: DataFrame, req_terms: DataFrame) -> DataFrame:
-    """``(request_id, id)``: every other term whole, and some token starting with the last token."""
+def match_prefix(postings: DataFrame, req_terms: DataFrame, user_terms: DataFrame | None = None) -> DataFrame:
+    """``(request_id, id)``: every other term whole, and some token starting with the last token.
+
+    ``user_terms`` is a dictionary with each ``(user_id, term)`` once; without it, the terms are
+    gathered from the postings.
+    """
+    if user_terms is None:
+        user_terms = postings.select("user_id", "term").distinct()
     prefix_req = req_terms.select(
         "request_id", "user_id", F.element_at("tokens", -1).alias("prefix"),
         F.array_distinct(F.slice("tokens", 1, F.size("tokens") - 1)).alias("whole"))
-    matched_terms = _complete_prefixes(postings,
+    matched_terms = _complete_prefixes(user_terms,
                                        prefix_req.select("request_id", "user_id", "prefix"))
     prefix_hits = (matched_terms.join(postings.select("user_id", "term", "id"),
                                       ["user_id", "term"])

@@ -30,6 +30,8 @@ JOBS = {
     "highlight_phrase_matches": search_jobs.highlight_phrase_matches,
     "search_pages": search_jobs.search_pages,
     "indexed_search_pages": search_jobs.indexed_search_pages,
+    "indexed_list_pages": search_jobs.indexed_list_pages,
+    "indexed_prefix_search": search_jobs.indexed_prefix_search,
     "list_pages": search_jobs.list_pages,
     "page_info": search_jobs.page_info,
     "conditional_list_pages": search_jobs.conditional_list_pages,

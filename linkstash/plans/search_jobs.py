@@ -8,14 +8,14 @@ the index is built from the same bookmarks snapshot the job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstash.functions.params import PAGE_SIZE
 from linkstash.operators import page_index, paging, search
 from linkstash.operators.postings import build_postings, refresh_postings, write_postings
 from linkstash.session import cut_lineage, scratch_path
-from linkstash.sources.tables import bucket_of, read_buckets, read_table, table_path, write_buckets, written_at
+from linkstash.sources.tables import BUCKETS, bucket_of, read_buckets, read_table, table_path, write_buckets, written_at
 
 
 def _load(spark: SparkSession, base_dir: str):
@@ -170,13 +170,42 @@ def _search_pages(postings: DataFrame, bookmarks: DataFrame, requests: DataFrame
 
 def write_page_index(spark: SparkSession, base_dir: str, out_dir: str,
                      block_rows: int = page_index.BLOCK_ROWS) -> None:
-    """Write the store's index for search pages: the tables ``order_blocks`` and ``term_blocks``."""
+    """Write the store's index: the tables ``order_blocks``, ``term_blocks`` and ``user_terms``.
+
+    The last is a dictionary of each user's terms. Terms lie in buckets by user and first letter,
+    so that all terms with a given beginning are in one bucket, next to each other.
+    """
     bookmarks = read_table(spark, base_dir, "bookmarks")
     order, terms = page_index.index_blocks(bookmarks, postings_of(spark, base_dir, bookmarks), block_rows)
-    order.write.parquet(table_path(out_dir, "order_blocks"))
-    # Sorted by user and term, so that a search skips the row groups of others.
-    (terms.repartitionByRange("user_id", "term", "block").sortWithinPartitions("user_id", "term", "block")
-     .write.parquet(table_path(out_dir, "term_blocks")))
+    # Sorted by user, so that a lookup skips the row groups of others.
+    (order.repartitionByRange("user_id", "block").sortWithinPartitions("user_id", "block")
+     .write.parquet(table_path(out_dir, "order_blocks")))
+    _write_by_term(terms, out_dir, "term_blocks", ["user_id", "term", "block"])
+    written = spark.read.parquet(table_path(out_dir, "term_blocks"))
+    _write_by_term(written.select("user_id", "term").distinct(), out_dir, "user_terms", ["user_id", "term"])
+
+
+def _term_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id", F.left("term", F.lit(1))), F.lit(BUCKETS)).cast("int")
+
+
+def _write_by_term(df: DataFrame, out_dir: str, name: str, order: list[str]) -> None:
+    (df.withColumn("bucket", _term_bucket()).repartitionByRange("bucket", *order).sortWithinPartitions("bucket", *order)
+     .write.partitionBy("bucket").parquet(table_path(out_dir, name)))
+
+
+def _indexed_terms(spark: SparkSession, index_dir: str, terms: DataFrame, *names: str) -> list[DataFrame]:
+    """Tables of the index, cut down to the buckets that searches for ``terms`` can need."""
+    wanted = terms.select("user_id", F.explode("terms").alias("term")).select(_term_bucket().alias("bucket")).distinct()
+    buckets = [r.bucket for r in wanted.collect()]  # at most BUCKETS
+    return [spark.read.parquet(table_path(index_dir, n)).filter(F.col("bucket").isin(buckets)).drop("bucket") for n in names]
+
+
+def _index_of(spark: SparkSession, base_dir: str, index_dir: str | None) -> str:
+    if index_dir is None:
+        index_dir = scratch_path(spark, "page-index")
+        write_page_index(spark, base_dir, index_dir)
+    return index_dir
 
 
 def indexed_search_pages(spark: SparkSession, base_dir: str, index_dir: str | None = None,
@@ -186,18 +215,41 @@ def indexed_search_pages(spark: SparkSession, base_dir: str, index_dir: str | No
     Only as many matches are looked up as the pages show. Without a folder the index is written first.
     """
     bookmarks, requests = _load(spark, base_dir)
-    if index_dir is None:
-        index_dir = scratch_path(spark, "page-index")
-        write_page_index(spark, base_dir, index_dir)
+    index_dir = _index_of(spark, base_dir, index_dir)
     terms = search.request_terms(requests)
     parsed = paging.parse_requests(requests).join(terms.select("request_id", "terms"), "request_id")
+    term_blocks, = _indexed_terms(spark, index_dir, terms, "term_blocks")
     matches = page_index.first_matches(parsed.select("request_id", "user_id", "dir", "off", "terms"), bookmarks,
-                                       read_table(spark, index_dir, "order_blocks"),
-                                       read_table(spark, index_dir, "term_blocks"), n)
+                                       read_table(spark, index_dir, "order_blocks"), term_blocks, n)
     rows, _ = paging.search_page_rows(parsed, matches, bookmarks, n)
     return _marked_pages(rows, bookmarks, terms)
 
 
+def indexed_list_pages(spark: SparkSession, base_dir: str, index_dir: str | None = None,
+                       n: int = PAGE_SIZE) -> DataFrame:
+    """The pages of ``list_pages``, read from the blocks of the index that the cursors lie in.
+
+    Bookmarks are not ordered again. Without a folder the index is written first.
+    """
+    bookmarks, requests = _load(spark, base_dir)
+    order_blocks = read_table(spark, _index_of(spark, base_dir, index_dir), "order_blocks")
+    parsed = paging.parse_requests(_plain_requests(requests))
+    rows, _ = paging.search_page_rows(parsed, page_index.listed_rows(parsed, order_blocks, n), bookmarks, n)
+    return paging.display_columns(rows, bookmarks)
+
+
+def indexed_prefix_search(spark: SparkSession, base_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The matches of ``match_prefix_search``, found through the index's dictionary of terms.
+
+    Of the dictionary and the matches, only the buckets of the searched words are read. Without a
+    folder the index is written first.
+    """
+    terms = search.request_terms(read_table(spark, base_dir, "list_requests"))
+    term_blocks, user_terms = _indexed_terms(spark, _index_of(spark, base_dir, index_dir), terms, "term_blocks", "user_terms")
+    holding = term_blocks.select("user_id", "term", F.explode("ids").alias("id"))
+    return search.match_prefix(holding, terms, user_terms)
+
+
 def _marked_pages(rows: DataFrame, bookmarks: DataFrame, terms: DataFrame) -> DataFrame:
     lit = search.highlight_matches(rows, bookmarks, terms)
     return lit.select("request_id", "rank", "id", F.col("url_text").alias("url"),
