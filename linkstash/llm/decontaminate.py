@@ -2,8 +2,9 @@
 
 Each task joins the words of its documents into shards, sorts every suffix of a shard and
 looks up every suffix of the benchmark items in it by binary search, one more word at a time.
-That gives the longest verbatim match of each test suffix and all places where its first words
-stand. A place counts once ``window`` words agree, or all words of a shorter item.
+That gives all places where a test suffix stands. A place counts once ``window`` words agree, or
+all words of a shorter item. The documents and items that have such places are then sorted
+together; there the longest verbatim match of a suffix is with one of its neighbours.
 
 The benchmark reaches the tasks in blocks of bounded size, each matched against all documents.
 """
@@ -91,6 +92,35 @@ def _places(order: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nd
     return order[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[owner]], owner
 
 
+def longest_matches(documents: list[np.ndarray], items: list[np.ndarray]) -> list[int]:
+    """For each document, how many consecutive words it has in common with any of the items.
+
+    Suffixes are ranked by their first 1, 2, 4, ... words. The ranks order them all, and tell how
+    much two of them share, in time that hardly depends on how repetitive they are.
+    """
+    lengths = np.array([len(x) + 1 for x in (*documents, *items)])
+    words = np.concatenate([x for text in (*documents, *items) for x in (text, [0])]).astype(np.int64)
+    gaps = np.flatnonzero(words == 0)
+    words[gaps] = -1 - np.arange(len(gaps))  # no two gaps are equal, so no match goes across one
+    n, ranks = len(words), [np.unique(words, return_inverse=True)[1]]
+    while (span := 1 << (len(ranks) - 1)) <= lengths[len(documents):].max():
+        following = np.append(ranks[-1][span:], np.full(min(span, n), -1))
+        ranks.append(np.unique(ranks[-1] * (n + 1) + following + 1, return_inverse=True)[1])
+    order = np.argsort(ranks[-1], kind="stable")
+    from_item = order >= lengths[:len(documents)].sum()
+    slots, best = np.arange(n), np.zeros(n, np.int64)
+    before = np.maximum.accumulate(np.where(from_item, slots, -1))
+    after = np.minimum.accumulate(np.where(from_item, slots, n)[::-1])[::-1]
+    for near in (before, after):
+        known = np.flatnonzero((near >= 0) & (near < n) & ~from_item)
+        left, right, shared = order[known], order[near[known]], np.zeros(len(known), np.int64)
+        for level in reversed(range(len(ranks))):
+            a, b = (np.minimum(x + shared, n - 1) for x in (left, right))
+            shared += (ranks[level][a] == ranks[level][b]).astype(np.int64) << level
+        best[left] = np.maximum(best[left], shared)
+    return np.maximum.reduceat(best, np.cumsum(lengths) - lengths)[:len(documents)].tolist()
+
+
 class TestSuffixes:
     """The suffixes of a block of benchmark items that can hold a whole window."""
 
@@ -99,26 +129,29 @@ class TestSuffixes:
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
         self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, ws in items for w in ws), 1)}
         self.names = [name for name, _ in items]
-        self.depth = max((len(ws) for _, ws in items), default=1)
-        self.words = np.array([self.vocabulary[w] for _, ws in items for w in [*ws]] + [0], np.int64)
+        self.window = window
+        self.depth = min(window, max((len(ws) for _, ws in items), default=1))
+        self.words = np.array([self.vocabulary[w] for _, ws in items for w in ws] + [0], np.int64)
         lengths = np.array([len(ws) for _, ws in items], np.int64)
-        ends = np.cumsum(lengths)
+        self.ends = np.cumsum(lengths)
         self.item = np.repeat(np.arange(len(items)), lengths)
-        left = ends[self.item] - np.arange(len(self.item))
+        left = self.ends[self.item] - np.arange(len(self.item))
         self.need = np.minimum(window, lengths)[self.item]
         self.start = np.flatnonzero(left >= self.need)
-        self.item, self.need, self.left = (a[self.start] for a in (self.item, self.need, left))
+        self.item, self.need = self.item[self.start], self.need[self.start]
+
+    def words_of_item(self, item: int) -> np.ndarray:
+        return self.words[self.ends[item - 1] if item else 0:self.ends[item]]
 
-    def search(self, words: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, int]]]:
+    def search(self, words: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray, int]], list[set[int]]]:
         """Look up every suffix in a shard.
 
-        Returns the longest match that starts at each word of the shard (0 if it is shorter
-        than a window) and, for every depth at which windows are complete, ``(places, owners,
-        depth)`` with the items of each owner in ``self.owners``.
+        Returns, for every depth at which windows are complete, ``(places, owners, depth)``, and the
+        items of each owner.
         """
         order = suffix_array(words, self.depth)
         padded = np.append(words, np.zeros(self.depth + 1, words.dtype))
-        longest, found, self.owners = np.zeros(len(words), np.int64), [], []
+        found, owners = [], []
         active = np.arange(len(self.start))
         low, high = np.zeros(len(active), np.int64), np.full(len(active), len(order))
         for depth in range(1, self.depth + 1):
@@ -127,13 +160,6 @@ class TestSuffixes:
             high = _bound(padded, order, start, high, depth - 1, target, after=True)
             kept = start < high
             active, low, high = active[kept], start[kept], high[kept]
-            if not len(active):
-                break
-            for_windows = self.need[active] <= depth
-            if for_windows.any():
-                ranges = np.unique(low[for_windows] * (len(order) + 1) + high[for_windows])
-                places, _ = _places(order, ranges // (len(order) + 1), ranges % (len(order) + 1))
-                longest[places] = depth
             complete = self.need[active] == depth
             if complete.any():
                 ranges, owner = np.unique(low[complete] * (len(order) + 1) + high[complete], return_inverse=True)
@@ -141,28 +167,32 @@ class TestSuffixes:
                 for o, i in zip(owner.tolist(), self.item[active[complete]].tolist()):
                     items[o].add(i)
                 places, at = _places(order, ranges // (len(order) + 1), ranges % (len(order) + 1))
-                found.append((places, at + len(self.owners), depth))
-                self.owners += items
-            more = self.left[active] > depth
-            active, low, high = active[more], low[more], high[more]
-        return longest, found
+                found.append((places, at + len(owners), depth))
+                owners += items
+            active, low, high = active[~complete], low[~complete], high[~complete]
+        return found, owners
 
     def match(self, documents: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, set[int]]]:
         """For each document: its longest match, which words are hit, and the items found."""
         ends = np.cumsum([len(d) + 1 for d in documents])
         shard = np.concatenate([x for d in documents for x in (d, [0])]).astype(np.int64)
-        longest, found = self.search(shard)
+        found, item_sets = self.search(shard)
         cover = np.zeros(len(shard) + 1, np.int64)
         items: dict[int, set[int]] = {}
+        longest: dict[int, int] = {}
         for places, owners, depth in found:
             cover += np.bincount(places, minlength=len(cover)) - np.bincount(places + depth, minlength=len(cover))
-            pairs = np.unique(np.searchsorted(ends, places, side="right") * len(self.owners) + owners)
-            for doc, owner in zip(*(x.tolist() for x in divmod(pairs, len(self.owners)))):
-                items.setdefault(doc, set()).update(self.owners[owner])
+            pairs = np.unique(np.searchsorted(ends, places, side="right") * len(item_sets) + owners)
+            for doc, owner in zip(*(x.tolist() for x in divmod(pairs, len(item_sets)))):
+                items.setdefault(doc, set()).update(item_sets[owner])
+                longest[doc] = depth
+        # Only matches of whole windows can go on beyond them.
+        if long := [doc for doc, depth in longest.items() if depth == self.window]:
+            matched = sorted(set().union(*(items[doc] for doc in long)))
+            longest |= zip(long, longest_matches([documents[doc] for doc in long], [self.words_of_item(i) for i in matched]))
         hit = np.cumsum(cover) > 0
         for i, (end, doc) in enumerate(zip(ends.tolist(), documents)):
-            span = slice(end - 1 - len(doc), end - 1)
-            yield int(longest[span].max(initial=0)), hit[span], items.get(i, set())
+            yield longest.get(i, 0), hit[end - 1 - len(doc):end - 1], items.get(i, set())
 
 
 def _matcher(suffixes, shard_words: int):
@@ -223,6 +253,7 @@ def benchmark_matches(text: Column, benchmark: DataFrame, window: int = 10, id_c
     sorted, each once) of the items with such a window, and ``hit`` has a bit for every word. An
     item of fewer words than a window is one window; an item without words is never found. A
     null or empty text has no words. An item without an id is reported as an empty string.
+    Long and repetitive texts and items take time nearly in proportion to their length.
     """
     spark = benchmark.sparkSession
     ship_package(spark)

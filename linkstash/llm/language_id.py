@@ -31,6 +31,8 @@ FEATURES = 1 << HASH_BITS
 TEXT_WEIGHT = 20.0
 UNKNOWN = "und"
 SAMPLE_ROWS = 6000
+#: N-grams whose weights are added up at once, so that long texts need little memory.
+GRAMS_AT_ONCE = 1 << 16
 #: A text may be this many times further from its language's usual rarity than nearly all
 #: (``USUAL_SHARE``) of the labelled ones, and a short one further by the slack over the root of its length.
 RARITY_MARGIN, USUAL_SHARE, SHORT_TEXT_SLACK = 2.0, 0.995, 4.0
@@ -78,7 +80,9 @@ class Model:
         grams = ngrams(text)
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
-        logits = self.weights[grams].sum(axis=0, dtype=np.float64) * (TEXT_WEIGHT / len(grams)) + self.bias
+        total = sum(self.weights[grams[i:i + GRAMS_AT_ONCE]].sum(axis=0, dtype=np.float64)
+                    for i in range(0, len(grams), GRAMS_AT_ONCE))
+        logits = total * (TEXT_WEIGHT / len(grams)) + self.bias
         odds = np.exp(logits - logits.max())
         best = int(odds.argmax())
         # The mean over few n-grams varies more.
@@ -207,6 +211,8 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
 def language_of(spark: SparkSession, text: Column, model: Model, reject: bool = False) -> Column:
     """A struct ``(lang, score)`` for each text of the column, whole; null texts are ``und``.
 
+    A long text takes memory in proportion to its length, however many languages there are.
+
     With ``reject``, so are texts in a language that the model doesn't know.
     """
     shared = spark.sparkContext.broadcast(model)

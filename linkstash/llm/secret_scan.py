@@ -33,13 +33,15 @@ SPANS = "array<struct<kind string, start long, stop long>>"
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret. Matches are leftmost and do not overlap; then those whose ``group`` has
-    fewer than ``least`` characters are dropped. Only ASCII letters have two cases."""
+    fewer than ``least`` characters are dropped. ``span`` is the group that is reported. Only ASCII
+    letters have two cases."""
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
     any_case: bool = False
+    span: int = 0
 
     @property
     def flags(self) -> int:
@@ -52,7 +54,10 @@ RULES = (
     Rule("hex", "[0-9a-f]+", 16),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]{20,}"),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    # If no token begins at the first "eyJ" of a run of its characters, none begins further on in the run.
+    # So each run is tried once, however often it repeats "eyJ".
+    Rule("signed_token", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+"
+                         r"(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)", span=1),
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
 )
 
@@ -163,7 +168,7 @@ class Scanner:
                 text = decoded.get(at)
                 if text is None:
                     text = decoded[at] = texts[at].decode()
-                found[at] += [(m.start(), number, m.end()) for m in pattern.finditer(text)
+                found[at] += [(m.start(rule.span), number, m.end(rule.span)) for m in pattern.finditer(text)
                               if len(m[rule.group]) >= rule.least]
         return [sorted(f) for f in found]
 
@@ -173,6 +178,7 @@ def secrets_in(spark: SparkSession, text: Column, rules: tuple[Rule, ...] = RULE
 
     Positions count code points and ``stop`` is exclusive. Spans are ordered by start, then by
     the order of the rules; spans of different kinds may overlap. Null and empty texts have none.
+    The rules given here take time in proportion to the text, however long and repetitive it is.
     """
     ship_package(spark)
 

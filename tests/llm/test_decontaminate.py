@@ -1,9 +1,11 @@
 import random
 import re
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from linkstash.llm.decontaminate import benchmark_matches, remove_contaminated
+from linkstash.llm.decontaminate import TestSuffixes, benchmark_matches, remove_contaminated, words_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -25,6 +27,20 @@ def plain_matches(text, items, window):
     return len(doc), len(hit), sorted(found)
 
 
+def plain_longest(text, items, window):
+    """The longest run of words shared with an item that holds a window of it."""
+    doc, best = words(text), 0
+    for _, item in items:
+        item = words(item)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n]:
+                    n += 1
+                best = max(best, n if n >= min(window, len(item)) else 0)
+    return best
+
+
 def made_up_tables():
     """Texts over few words, so that passages repeat within and across documents and items."""
     rng = random.Random(1)
@@ -44,6 +60,7 @@ def test_matches_equal_brute_force(spark):
         found = table.select("doc_id", "text", benchmark_matches(table.text, benchmark, window, **sizes).alias("m"))
         for row in found.collect():
             assert (row.m.n_words, row.m.n_hit, row.m["items"]) == plain_matches(row.text, items, window)
+            assert row.m.longest == plain_longest(row.text, items, window)
     clean = remove_contaminated(table, benchmark, 10)
     assert clean.columns == table.columns
     assert sorted(clean.select("doc_id", "text").collect(), key=str) == sorted(
@@ -56,6 +73,17 @@ def test_longest_match(spark):
     assert docs.select(benchmark_matches(docs.text, benchmark, 3)["longest"]).first()[0] == 6
 
 
+def test_repetitive_texts_take_little_time():
+    """One word over and over, with and without another behind it (made up for the test)."""
+    for end in (b"", b" b"):
+        suffixes = TestSuffixes([("1", words_of(b"a " * 40_000 + end))], 10)
+        text = np.array([suffixes.vocabulary.get(w, 0) for w in words_of(b"a " * 200_000 + end)])
+        started = time.process_time()
+        (longest, hit, items), = suffixes.match([text])
+        assert time.process_time() - started < 10
+        assert (longest, hit.all(), items) == (40_000 + len(end.split()), True, {0})
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
