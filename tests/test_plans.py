@@ -31,3 +31,15 @@ def test_search_scan_reads_only_text_columns(spark, sf001):
     text = plan_text(search_jobs.search_match_counts(spark, sf001))
     assert "ReadSchema: struct<id:bigint,user_id:bigint,url:string,title:string," \
            "description:string,tags:string>" in text or "private" not in text
+
+
+#: Searches that return every match, of which a busy user has very many.
+ALL_MATCHES = [
+    search_jobs.match_phrase_prefix,
+]
+
+
+@pytest.mark.parametrize("job", ALL_MATCHES, ids=lambda job: job.__name__)
+def test_matches_are_not_shuffled(spark, sf001, job):
+    after_the_lookup = plan_text(job(spark, sf001)).split("Join")[0]
+    assert "Exchange" not in after_the_lookup
