@@ -36,6 +36,7 @@ def test_search_scan_reads_only_text_columns(spark, sf001):
 #: Searches that return every match, of which a busy user has very many.
 ALL_MATCHES = [
     search_jobs.match_phrase_prefix,
+    search_jobs.match_outside_url,
     search_jobs.highlight_all_matches,
     search_jobs.highlight_phrase_matches,
 ]
