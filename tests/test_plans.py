@@ -37,6 +37,7 @@ def test_search_scan_reads_only_text_columns(spark, sf001):
 ALL_MATCHES = [
     search_jobs.match_phrase_prefix,
     search_jobs.match_outside_url,
+    search_jobs.match_phrase_search,
     search_jobs.highlight_all_matches,
     search_jobs.highlight_phrase_matches,
 ]
