@@ -38,6 +38,7 @@ ALL_MATCHES = [
     search_jobs.match_phrase_prefix,
     search_jobs.match_outside_url,
     search_jobs.match_phrase_search,
+    search_jobs.match_prefix_search,
     search_jobs.highlight_all_matches,
     search_jobs.highlight_phrase_matches,
 ]
