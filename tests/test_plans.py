@@ -40,6 +40,7 @@ ALL_MATCHES = [
     search_jobs.match_phrase_search,
     search_jobs.match_prefix_search,
     search_jobs.match_near_search,
+    search_jobs.match_any_terms,
     search_jobs.highlight_all_matches,
     search_jobs.highlight_phrase_matches,
 ]
