@@ -41,6 +41,7 @@ ALL_MATCHES = [
     search_jobs.match_prefix_search,
     search_jobs.match_near_search,
     search_jobs.match_any_terms,
+    search_jobs.match_initial_token,
     search_jobs.highlight_all_matches,
     search_jobs.highlight_phrase_matches,
 ]
