@@ -43,6 +43,7 @@ ALL_MATCHES = [
     search_jobs.match_any_terms,
     search_jobs.match_initial_token,
     search_jobs.match_without_terms,
+    search_jobs.match_tag_field_search,
     search_jobs.highlight_all_matches,
     search_jobs.highlight_phrase_matches,
 ]
