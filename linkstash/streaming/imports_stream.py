@@ -57,10 +57,10 @@ class ImportStream:
         return self.base_users.unionByName(
             self.spark.read.schema(self.base_users.schema).parquet(*paths))
 
-    def loaded(self) -> DataFrame | None:
+    def loaded(self) -> DataFrame:
         """Loaded elements so far: for each URL a batch touched, the rows of its last batch."""
         if self.ledger.last() is None:
-            return None
+            return self.spark.createDataFrame([], LOADED_ROWS).drop("batch_id")
         touched = self.ledger.read_partitioned("touched_urls", TOUCHED_SCHEMA)
         latest = touched.groupBy("url").agg(F.max("batch_id").alias("batch_id"))
         rows = self.ledger.read_partitioned("loaded", LOADED_ROWS)
@@ -75,10 +75,7 @@ class ImportStream:
     def bookmarks(self) -> DataFrame:
         """The stored bookmarks and those loaded so far, with their ids and owners."""
         stored = self.base_bookmarks.select(*BOOKMARK_COLUMNS)
-        loaded = self.loaded()
-        if loaded is None:
-            return stored
-        return stored.unionByName(loaded.join(self.bookmark_ids(), "url")
+        return stored.unionByName(self.loaded().join(self.bookmark_ids(), "url")
                                   .join(owners_by(self.users(), "username"), "username")
                                   .select(*BOOKMARK_COLUMNS))
 

@@ -130,3 +130,28 @@ def test_compacted_snapshot_equals_current_view(spark, sf001, tmp_path):
         written = spark.read.parquet(paths[kind])
         view = processor.current(kind)
         assert written.exceptAll(view).count() == 0 and view.exceptAll(written).count() == 0
+
+
+def test_streams_read_tables_that_are_folders_of_files(spark, sf001, tmp_path):
+    from linkstash.plans import edit_jobs, import_jobs, stream_jobs
+
+    base, store = os.path.join(os.path.dirname(sf001), "sf0.1"), str(tmp_path / "store")
+    for name in ("bookmarks", "users", "export_files"):
+        land(f"{base}/{name}.parquet", f"{store}/{name}.parquet", 3)
+    streamed, batch = (job(spark, store) for job in (stream_jobs.import_exports_stream, import_jobs.import_exports))
+    assert rows(streamed.select(*batch.columns), "url") == rows(batch, "url") != []
+    store = str(tmp_path / "edited")
+    for name in ("bookmarks", "users", "read_later", "edits"):
+        land(f"{sf001}/{name}.parquet", f"{store}/{name}.parquet", 3)
+    streamed, batch = (job(spark, store) for job in (stream_jobs.apply_edits_stream, edit_jobs.apply_edits))
+    assert rows(streamed.select("url", "title", "updated"), "url") == rows(batch.select("url", "title", "updated"), "url")
+    feeds = stream_jobs.publish_feeds_stream(spark, store)
+    assert feeds.count() == stream_jobs.publish_feeds_stream(spark, sf001).count() > 0
+
+
+def test_import_stream_without_files_loads_nothing(spark, sf001, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    processor, _ = run_import_stream(spark, sf001, str(landing), str(tmp_path / "state"))
+    assert processor.loaded().count() == 0
+    assert processor.bookmarks().count() == read_table(spark, sf001, "bookmarks").count()
