@@ -167,3 +167,17 @@ def test_removing_marks_restores_the_text(spark, base):
             original = getattr(b[r["id"]], field) or ""
             if "{{mark}}" not in original and "{{endmark}}" not in original:
                 assert html.unescape(re.sub(r"</?mark>", "", r[f"{field}_html"])) == original
+
+
+def test_equal_searches_of_a_user_are_done_once(spark):
+    from linkstash.operators import search
+    from linkstash.operators.postings import token_lists
+
+    index = token_lists(bookmarks(spark, [dict(title="An owl & a <b>"), dict(title="Owl", user_id=2)]))
+    asked = search.request_terms(table(spark, "list_requests", [
+        dict(request_id=i, user_id=1, search=text) for i, text in enumerate(("owl a", "A Owl", "owl owl a"))]))
+    found = search._holding_all(search._bookmark_terms(index), asked)
+    assert [sorted(r.request_ids) for r in found.collect()] == [[0, 1, 2]]
+    marked = search.highlight_all(index, asked).select("request_id", "id", "title_html").collect()
+    html = "An <mark>owl</mark> &amp; <mark>a</mark> &lt;b&gt;"
+    assert sorted(map(tuple, marked)) == [(i, 1, html) for i in range(3)]
