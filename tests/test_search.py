@@ -7,6 +7,7 @@ import pytest
 from helpers import bookmarks, table
 from highlight_oracle import highlight_phrase, highlight_terms
 from linkstash.functions.text import py_tokenize
+from linkstash.operators import search
 from linkstash.plans import search_jobs
 from linkstash.sources.tables import read_table
 
@@ -181,3 +182,11 @@ def test_equal_searches_of_a_user_are_done_once(spark):
     marked = search.highlight_all(index, asked).select("request_id", "id", "title_html").collect()
     html = "An <mark>owl</mark> &amp; <mark>a</mark> &lt;b&gt;"
     assert sorted(map(tuple, marked)) == [(i, 1, html) for i in range(3)]
+
+
+def test_very_many_searches_shuffle_no_words(spark, sf001, monkeypatch):
+    expected = sorted(map(tuple, search_jobs.match_any_terms(spark, sf001).collect()))
+    monkeypatch.setattr(search, "SENT_SEARCHES", 100)
+    found = search_jobs.match_any_terms(spark, sf001)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
