@@ -184,9 +184,14 @@ def test_equal_searches_of_a_user_are_done_once(spark):
     assert sorted(map(tuple, marked)) == [(i, 1, html) for i in range(3)]
 
 
-def test_very_many_searches_shuffle_no_words(spark, sf001, monkeypatch):
-    expected = sorted(map(tuple, search_jobs.match_any_terms(spark, sf001).collect()))
-    monkeypatch.setattr(search, "SENT_SEARCHES", 100)
-    found = search_jobs.match_any_terms(spark, sf001)
-    assert sorted(map(tuple, found.collect())) == expected
+def test_very_many_searches_shuffle_no_words(spark, tmp_path, monkeypatch):
+    store, words = str(tmp_path), ["reef", "dune", "fjord"]
+    bookmarks(spark, [dict(id=10 * u + k, url=f"https://{u}.test/{k}", user_id=u, title=f"{words[k]} {words[k - 1]}")
+                      for u in range(1, 9) for k in range(3)]).write.parquet(f"{store}/bookmarks.parquet")
+    table(spark, "list_requests", [dict(request_id=10 * u + k, user_id=u, search=f"{words[k]} heath")
+                                   for u in range(1, 9) for k in range(3)]).write.parquet(f"{store}/list_requests.parquet")
+    monkeypatch.setattr(search, "SENT_SEARCHES", 10)
+    found = search_jobs.match_any_terms(spark, store)
+    assert sorted(map(tuple, found.collect())) == [
+        (10 * u + k, 10 * u + i) for u in range(1, 9) for k in range(3) for i in range(3) if k in (i, (i - 1) % 3)]
     assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
