@@ -1,6 +1,7 @@
 """Search forms and highlighting against plain-Python evaluation over the whole tables."""
 
 import os
+import time
 
 import pytest
 
@@ -195,3 +196,16 @@ def test_very_many_searches_shuffle_no_words(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [
         (10 * u + k, 10 * u + i) for u in range(1, 9) for k in range(3) for i in range(3) if k in (i, (i - 1) % 3)]
     assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+
+
+def test_phrases_in_long_texts_are_marked_in_linear_time(spark):
+    from linkstash.operators.postings import token_lists
+
+    words = " ".join(f"w{i}" for i in range(6000))
+    index = token_lists(bookmarks(spark, [dict(title="Red & red fox", description=f"{words} red fox")]))
+    asked = search.request_terms(table(spark, "list_requests", [dict(request_id=1, user_id=1, search="red fox")]))
+    began = time.monotonic()
+    found = search.highlight_phrases(index, asked).collect()
+    assert time.monotonic() - began < 30
+    assert [(r.title_html, r.description_html) for r in found] == [
+        ("Red &amp; <mark>red fox</mark>", f"{words} <mark>red fox</mark>")]
