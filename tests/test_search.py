@@ -209,3 +209,14 @@ def test_phrases_in_long_texts_are_marked_in_linear_time(spark):
     assert time.monotonic() - began < 30
     assert [(r.title_html, r.description_html) for r in found] == [
         ("Red &amp; <mark>red fox</mark>", f"{words} <mark>red fox</mark>")]
+
+
+def test_equal_searches_are_walked_once(spark, tmp_path, monkeypatch):
+    store, walked, walk = str(tmp_path), [], search_jobs.paging.cursor_walk
+    bookmarks(spark, [dict(id=k, url=f"https://owls.test/{k}", title="Barn owl", created=k) for k in (1, 2, 3)]).write.parquet(f"{store}/bookmarks.parquet")
+    table(spark, "list_requests", [dict(request_id=k, user_id=1, search=text) for k, text in enumerate(
+        ("barn owl", "Owl barn", "owl"))]).write.parquet(f"{store}/list_requests.parquet")
+    monkeypatch.setattr(search_jobs.paging, "cursor_walk", lambda rows, n: walked.append(rows.count()) or walk(rows, n))
+    found = search_jobs.search_page_walk(spark, store, 2).collect()
+    assert walked == [6]
+    assert sorted(map(tuple, found)) == [(r, k, k, *place) for r in range(3) for k, place in ((1, (2, 1)), (2, (1, 2)), (3, (1, 1)))]
